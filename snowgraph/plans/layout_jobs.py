@@ -35,6 +35,10 @@ def write_clustered_copy(spark: SparkSession, root: str,
     return spark.read.schema(HEADER_SCHEMA).parquet(f"{out}/by_date")
 
 
+# The copy read back equals the stored headers as a multiset.
+WRITE_CLUSTERED_COPY_SQL = "SELECT * FROM order_headers"
+
+
 def write_shipped_orders_copy(spark: SparkSession, root: str,
                               out_dir: str | None = None) -> DataFrame:
     """A narrow copy of shipped headers only, sorted by ship date then id."""
@@ -46,6 +50,11 @@ def write_shipped_orders_copy(spark: SparkSession, root: str,
                                                                   "ship_date")
 
 
+WRITE_SHIPPED_ORDERS_COPY_SQL = """
+SELECT id, order_date, ship_date FROM order_headers WHERE ship_date IS NOT NULL
+"""
+
+
 def write_measure_copy(spark: SparkSession, root: str,
                        out_dir: str | None = None) -> DataFrame:
     """A three-column copy of the order lines: sales, profit and quantity."""
@@ -55,6 +64,9 @@ def write_measure_copy(spark: SparkSession, root: str,
     return spark.read.schema(lines.select("sales", "profit", "quantity").schema).parquet(out)
 
 
+WRITE_MEASURE_COPY_SQL = "SELECT sales, profit, quantity FROM order_products"
+
+
 def rewrite_compressed(spark: SparkSession, root: str, out_dir: str | None = None,
                        codec: str = "zstd") -> DataFrame:
     """Rewrite the order lines with ``codec`` and record bytes before and after.
@@ -73,6 +85,10 @@ def rewrite_compressed(spark: SparkSession, root: str, out_dir: str | None = Non
     return spark.read.schema(lines.schema).parquet(f"{out}/data")
 
 
+# Same rows, values and copies as the stored lines.
+REWRITE_COMPRESSED_SQL = "SELECT * FROM order_products"
+
+
 def assign_range_partition(spark: SparkSession, root: str,
                            bounds: list = DEFAULT_BOUNDS) -> DataFrame:
     """Each header's yearly range number; a boundary date opens its range."""

@@ -108,3 +108,11 @@ class OrderTables:
     def dims(self, kind: str) -> DataFrame:
         """Lookup rows of one kind (market, country, state, city, segment, ...)."""
         return self.dim_names.where(self.dim_names.kind == kind)
+
+
+def create_tables(spark: SparkSession, root: str,
+                  names: tuple[str, ...] = STORED_ORDER_TABLES) -> None:
+    """Create empty, typed tables under ``root``; existing tables are left alone."""
+    for name in names:
+        spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").parquet(
+            table_path(root, name))
