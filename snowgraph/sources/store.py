@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,10 +61,16 @@ class OrderStore:
         last = self.loads().agg(F.max("batch").alias("b")).first().b
         return (last or 0) + 1
 
-    def added(self, name: str) -> DataFrame:
+    def added(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Rows added to ``name`` by recorded loads, with their batch number."""
-        schema = SCHEMAS.get(name, REJECT_SCHEMA)
-        delta = self.spark.read.schema(_with_batch(schema)).parquet(self._path(name))
+        schema = _with_batch(schema or SCHEMAS.get(name, REJECT_SCHEMA))
+        try:
+            delta = self.spark.read.schema(schema).parquet(self._path(name))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            # No load has written this table yet.
+            delta = self.spark.createDataFrame([], schema)
         return delta.join(F.broadcast(self.loads()), ["batch", "attempt"], "left_semi")
 
     def table(self, name: str) -> DataFrame:
@@ -91,9 +98,11 @@ class BatchWriter:
         return f"{self.store._path(name)}/batch={self.batch}/attempt={self.attempt}"
 
     def append(self, name: str, df: DataFrame) -> None:
-        schema = SCHEMAS.get(name, REJECT_SCHEMA)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-          .write.mode("append").parquet(self.folder(name))
+        """Append rows to this attempt's folder of ``name`` (typed as the table if known)."""
+        if name in SCHEMAS or name == "rejected_requests":
+            schema = SCHEMAS.get(name, REJECT_SCHEMA)
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df.write.mode("append").parquet(self.folder(name))
 
     def read(self, name: str) -> DataFrame:
         schema = SCHEMAS.get(name, REJECT_SCHEMA)
