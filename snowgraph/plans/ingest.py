@@ -199,42 +199,109 @@ def rejection_counts(spark: SparkSession, root: str) -> DataFrame:
 # New dimension rows derived from accepted requests.
 # ---------------------------------------------------------------------------
 
-def _kind_names(dims: DataFrame, kind: str) -> DataFrame:
-    """name -> id of stored lookups of one kind (the smallest id if a name repeats)."""
-    return (dims.where(F.col("kind") == kind).groupBy("name")
-            .agg(F.min("id").alias("id")))
+def _text_null() -> Column:
+    return F.lit(None).cast("string")
+
+
+def lookup_usage(accepted: DataFrame) -> DataFrame:
+    """Every lookup name an accepted request uses, one row per use.
+
+    Columns: kind, name, category (the parent category of a sub-category, else
+    null), parent_kind, parent_name, postal_code, seq, position.  Request-level names
+    have position -1 so that they sort before the items of the same request.
+    """
+    request_level = [
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("name"),
+                 _text_null().alias("category"), _text_null().alias("parent_kind"),
+                 _text_null().alias("parent_name"), _text_null().alias("postal_code"))
+        for kind, column in NAMED_KINDS.items()]
+    request_level += [
+        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name"),
+                 _text_null().alias("category"), F.lit(parent).alias("parent_kind"),
+                 F.col(parent).alias("parent_name"),
+                 (F.col("postal_code") if kind == "city" else _text_null()).alias("postal_code"))
+        for kind, parent in GEOGRAPHY.items()]
+    from_requests = (accepted.select("seq", F.explode(F.array(*request_level)).alias("u"))
+                     .select("u.*", "seq", F.lit(-1).alias("position")))
+    from_items = (request_items(accepted).select("seq", "position", F.explode(F.array(
+        F.struct(F.lit("category").alias("kind"), F.col("category").alias("name"),
+                 _text_null().alias("category"), _text_null().alias("parent_kind"),
+                 _text_null().alias("parent_name"), _text_null().alias("postal_code")),
+        F.struct(F.lit("sub_category").alias("kind"), F.col("sub_category").alias("name"),
+                 F.col("category").alias("category"), F.lit("category").alias("parent_kind"),
+                 F.col("category").alias("parent_name"), _text_null().alias("postal_code")),
+    )).alias("u")).select("u.*", "seq", "position"))
+    usage = from_requests.unionByName(from_items).where(F.col("name").isNotNull())
+    # A sub-category is only a lookup row together with its category.
+    return usage.where((F.col("kind") != "sub_category") | F.col("category").isNotNull())
+
+
+def stored_lookup_keys(dims: DataFrame) -> DataFrame:
+    """(kind, name, category, id) of stored lookups; category is set for sub-categories."""
+    cats = dims.where(F.col("kind") == "category").select(
+        F.col("id").alias("parent_id"), F.col("name").alias("category"))
+    subs = (dims.where(F.col("kind") == "sub_category").join(cats, "parent_id")
+            .select("kind", "name", "category", "id"))
+    others = dims.where(F.col("kind") != "sub_category").select(
+        "kind", "name", _text_null().alias("category"), "id")
+    return others.unionByName(subs)
 
 
-def new_named_dimensions(accepted: DataFrame, dims: DataFrame) -> DataFrame:
+def _lookup_id(kind: Column, name: Column, category: Column) -> Column:
+    """Repeatable id of a lookup row: sub-categories are keyed with their category."""
+    return F.when(kind == "sub_category",
+                  surrogate_key(F.lit("sub_category"), F.concat_ws("|", name, category))) \
+            .otherwise(surrogate_key(kind, name))
+
+
+def new_lookup_rows(accepted: DataFrame, dims: DataFrame) -> DataFrame:
+    """Lookup names of accepted requests that the store lacks, one row per new name.
+
+    Columns: kind, name, category, parent_kind, parent_name, postal_code, first_seq,
+    id.  Names compare exactly and are matched on their own kind only; the parent and
+    postal code come from the first use (lowest seq, then position).
+    """
+    firsts = (lookup_usage(accepted)
+              .withColumn("_ckey", F.coalesce("category", F.lit("")))
+              .groupBy("kind", "name", "_ckey")
+              .agg(F.min_by(F.struct("category", "parent_kind", "parent_name", "postal_code"),
+                            F.struct("seq", "position")).alias("f"),
+                   F.min("seq").alias("first_seq")))
+    stored = (stored_lookup_keys(dims)
+              .select("kind", "name", F.coalesce("category", F.lit("")).alias("_ckey")))
+    return (firsts.join(stored, ["kind", "name", "_ckey"], "left_anti")
+            .select("kind", "name", "f.category", "f.parent_kind", "f.parent_name",
+                    "f.postal_code", "first_seq")
+            .withColumn("id", _lookup_id(F.col("kind"), F.col("name"), F.col("category"))))
+
+
+def lookup_ids(dims: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """(kind, name, id): stored names (smallest id) plus new ones, for every kind but
+    sub-category (whose names are not unique on their own)."""
+    stored = (dims.where(F.col("kind") != "sub_category").groupBy("kind", "name")
+              .agg(F.min("id").alias("id")))
+    return stored.unionByName(new_rows.where(F.col("kind") != "sub_category")
+                              .select("kind", "name", "id"))
+
+
+def new_named_dimensions(accepted: DataFrame, dims: DataFrame,
+                         new_rows: DataFrame | None = None) -> DataFrame:
     """(kind, name, first_seq, id) for market, segment and ship-mode names not stored."""
-    used = accepted.select("seq", F.explode(F.array(
-        *[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("name"))
-          for kind, column in NAMED_KINDS.items()])).alias("u"))
-    firsts = (used.select("seq", "u.kind", "u.name").where(F.col("name").isNotNull())
-              .groupBy("kind", "name").agg(F.min("seq").alias("first_seq")))
-    stored = dims.select("kind", "name")
-    return (firsts.join(stored, ["kind", "name"], "left_anti")
-                  .withColumn("id", surrogate_key(F.col("kind"), F.col("name"))))
+    rows = new_rows if new_rows is not None else new_lookup_rows(accepted, dims)
+    return (rows.where(F.col("kind").isin(*NAMED_KINDS))
+            .select("kind", "name", "first_seq", "id"))
 
 
-def new_geography(accepted: DataFrame, dims: DataFrame) -> DataFrame:
+def new_geography(accepted: DataFrame, dims: DataFrame,
+                  new_rows: DataFrame | None = None) -> DataFrame:
     """(kind, name, parent_name, postal_code, first_seq) for unknown places.
 
     Each level is matched by its own name only; parent and postal code come from the
     lowest-seq request using the name.
     """
-    levels = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name"),
-                       F.col(parent).alias("parent_name"),
-                       (F.col("postal_code") if kind == "city"
-                        else F.lit(None).cast("string")).alias("postal_code"))
-              for kind, parent in GEOGRAPHY.items()]
-    used = (accepted.select("seq", F.explode(F.array(*levels)).alias("u"))
-            .select("seq", "u.*").where(F.col("name").isNotNull()))
-    firsts = (used.groupBy("kind", "name")
-              .agg(F.min_by(F.struct("parent_name", "postal_code"), "seq").alias("f"),
-                   F.min("seq").alias("first_seq")))
-    return (firsts.join(dims.select("kind", "name"), ["kind", "name"], "left_anti")
-                  .select("kind", "name", "f.parent_name", "f.postal_code", "first_seq"))
+    rows = new_rows if new_rows is not None else new_lookup_rows(accepted, dims)
+    return (rows.where(F.col("kind").isin(*GEOGRAPHY))
+            .select("kind", "name", "parent_name", "postal_code", "first_seq"))
 
 
 def new_customers(accepted: DataFrame, customers: DataFrame) -> DataFrame:
@@ -268,44 +335,43 @@ def request_items(requests: DataFrame) -> DataFrame:
 
 def stored_sub_categories(dims: DataFrame) -> DataFrame:
     """(sub_category, category, id) of stored sub-category rows, by names."""
-    cats = dims.where(F.col("kind") == "category").select(
-        F.col("id").alias("parent_id"), F.col("name").alias("category"))
-    return (dims.where(F.col("kind") == "sub_category")
-            .join(cats, "parent_id")
-            .groupBy(F.col("name").alias("sub_category"), "category")
+    keys = stored_lookup_keys(dims).where(F.col("kind") == "sub_category")
+    return (keys.groupBy(F.col("name").alias("sub_category"), "category")
             .agg(F.min("id").alias("id")))
 
 
-def new_product_hierarchy(items: DataFrame, dims: DataFrame,
-                          products: DataFrame) -> DataFrame:
+def new_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """(name, sub_category, category, first_seq) of product names not stored.
+
+    A product known by name is reused whatever its sub-category; a new one takes the
+    sub-category and category of its first item (lowest seq, then position).
+    """
+    return (items.where(F.col("product").isNotNull())
+            .groupBy(F.col("product").alias("name"))
+            .agg(F.min_by(F.struct("sub_category", "category"),
+                          F.struct("seq", "position")).alias("f"),
+                 F.min("seq").alias("first_seq"))
+            .join(products.select("name"), "name", "left_anti")
+            .select("name", "f.sub_category", "f.category", "first_seq"))
+
+
+def new_product_hierarchy(items: DataFrame, dims: DataFrame, products: DataFrame,
+                          accepted: DataFrame | None = None,
+                          new_rows: DataFrame | None = None) -> DataFrame:
     """(kind, name, sub_category, category, first_seq) of new categories,
     sub-categories and products.
 
     A category row names no parent; a sub-category row names its category; a
     product row names the sub-category and category of its first use.
     """
-    cats = (items.where(F.col("category").isNotNull()).groupBy(F.col("category").alias("name"))
-            .agg(F.min("seq").alias("first_seq"))
-            .join(dims.where(F.col("kind") == "category").select("name"), "name", "left_anti")
-            .select(F.lit("category").alias("kind"), "name",
-                    F.lit(None).cast("string").alias("sub_category"),
-                    F.lit(None).cast("string").alias("category"), "first_seq"))
-    subs = (items.where(F.col("sub_category").isNotNull() & F.col("category").isNotNull())
-            .groupBy("sub_category", "category").agg(F.min("seq").alias("first_seq"))
-            .join(stored_sub_categories(dims).drop("id"), ["sub_category", "category"],
-                  "left_anti")
-            .select(F.lit("sub_category").alias("kind"), F.col("sub_category").alias("name"),
-                    F.lit(None).cast("string").alias("sub_category"), "category",
-                    "first_seq"))
-    prods = (items.where(F.col("product").isNotNull())
-             .groupBy(F.col("product").alias("name"))
-             .agg(F.min_by(F.struct("sub_category", "category"),
-                           F.struct("seq", "position")).alias("f"),
-                  F.min("seq").alias("first_seq"))
-             .join(products.select("name"), "name", "left_anti")
-             .select(F.lit("product").alias("kind"), "name", "f.sub_category", "f.category",
-                     "first_seq"))
-    return cats.unionByName(subs).unionByName(prods)
+    if new_rows is None:
+        new_rows = new_lookup_rows(accepted, dims)
+    lookups = (new_rows.where(F.col("kind").isin("category", "sub_category"))
+               .select("kind", "name", _text_null().alias("sub_category"), "category",
+                       "first_seq"))
+    prods = new_products(items, products).select(F.lit("product").alias("kind"), "name",
+                                                 "sub_category", "category", "first_seq")
+    return lookups.unionByName(prods)
 
 
 def order_lines(accepted: DataFrame) -> DataFrame:
@@ -363,71 +429,42 @@ class OrderLoad:
         self.accepted = self.checked.where("accepted")
         return self.checked
 
-    def _ids(self, kind: str, new: DataFrame) -> DataFrame:
-        """name -> id for one kind: stored ids, then the ids of new rows."""
-        stored = _kind_names(self.dims, kind)
-        return stored.unionByName(new.where(F.col("kind") == kind).select("name", "id"))
-
     def _derive(self) -> None:
-        """New lookup rows of every kind, with ids and resolved parent ids."""
-        if hasattr(self, "new_dim_rows"):
+        """New lookup rows with ids and parent ids, new products; computed once."""
+        if hasattr(self, "new_rows"):
             return
-        named = new_named_dimensions(self.accepted, self.dims)
-        geo = new_geography(self.accepted, self.dims).withColumn(
-            "id", surrogate_key(F.col("kind"), F.col("name")))
-        hierarchy = new_product_hierarchy(request_items(self.accepted), self.dims,
-                                          self.products)
-        self.new_named, self.new_geo, self.new_hierarchy = named, geo, hierarchy
-        no_text = F.lit(None).cast("string")
-        rows = [named.select("id", "kind", "name", no_text.alias("parent_id"),
-                             no_text.alias("postal_code"))]
-        parents = {"market": self._ids("market", named)}
-        for kind, parent in GEOGRAPHY.items():
-            level = geo.where(F.col("kind") == kind).join(
-                parents[parent].select(F.col("name").alias("parent_name"),
-                                       F.col("id").alias("parent_id")), "parent_name", "left")
-            rows.append(level.select("id", "kind", "name", "parent_id", "postal_code"))
-            parents[kind] = self._ids(kind, geo)
-        cats = hierarchy.where(F.col("kind") == "category").withColumn(
-            "id", surrogate_key(F.lit("category"), F.col("name")))
-        rows.append(cats.select("id", "kind", "name", no_text.alias("parent_id"),
-                                no_text.alias("postal_code")))
-        subs = (hierarchy.where(F.col("kind") == "sub_category")
-                .withColumn("id", self._sub_key(F.col("name"), F.col("category")))
-                .join(self._ids("category", cats).select(F.col("name").alias("category"),
-                                                         F.col("id").alias("parent_id")),
-                      "category", "left"))
-        rows.append(subs.select("id", "kind", "name", "parent_id", no_text.alias("postal_code")))
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        self.new_dim_rows = out
+        self.new_rows = new_lookup_rows(self.accepted, self.dims)
+        self.ids = lookup_ids(self.dims, self.new_rows)
+        parents = self.ids.select(F.col("kind").alias("parent_kind"),
+                                  F.col("name").alias("parent_name"),
+                                  F.col("id").alias("parent_id"))
+        self.new_dim_rows = (self.new_rows.join(parents, ["parent_kind", "parent_name"], "left")
+                             .select("id", "kind", "name", "parent_id", "postal_code"))
+        self.new_product_rows = new_products(request_items(self.accepted), self.products)
+
+    def _ids_of(self, kind: str, alias: str, id_alias: str) -> DataFrame:
+        self._derive()
+        return self.ids.where(F.col("kind") == kind).select(F.col("name").alias(alias),
+                                                            F.col("id").alias(id_alias))
 
     def write_dimensions(self) -> None:
-        """Append every new lookup row (markets, places, segments, ship modes, categories,
-        sub-categories) in one write; parents are resolved before children."""
+        """Append every new lookup row in one write; parents resolve to stored rows or
+        to rows of the same write."""
         self._derive()
         self.writer.append("dim_names", self.new_dim_rows)
 
-    @staticmethod
-    def _sub_key(name: Column, category: Column) -> Column:
-        return surrogate_key(F.lit("sub_category"), F.concat_ws("|", name, category))
-
     def write_products(self) -> None:
         self._derive()
-        prods = self.new_hierarchy.where(F.col("kind") == "product")
         sub_ids = stored_sub_categories(self.dims).unionByName(
-            self.new_hierarchy.where(F.col("kind") == "sub_category")
-            .select(F.col("name").alias("sub_category"), "category",
-                    self._sub_key(F.col("name"), F.col("category")).alias("id")))
-        self.writer.append("shop_products", prods.join(
+            self.new_rows.where(F.col("kind") == "sub_category")
+            .select(F.col("name").alias("sub_category"), "category", "id"))
+        self.writer.append("shop_products", self.new_product_rows.join(
             sub_ids.withColumnRenamed("id", "sub_category_id"), ["sub_category", "category"],
             "left").select(surrogate_key(F.lit("product"), F.col("name")).alias("id"), "name",
                            "sub_category_id"))
 
     def _segment_ids(self) -> DataFrame:
-        self._derive()
-        return self._ids("segment", self.new_named)
+        return self._ids_of("segment", "name", "id")
 
     def write_customers(self) -> None:
         created = new_customers(self.accepted, self.customers)
@@ -448,17 +485,15 @@ class OrderLoad:
         acc = self.accepted
         customer = F.coalesce(F.col("customer_id"),
                               surrogate_key(F.lit("customer"), F.lit(self.batch), F.col("seq")))
-        ship = self._ids("ship_mode", self.new_named).select(
-            F.col("name").alias("ship_mode"), F.col("id").alias("ship_mode_id"))
-        city = self._ids("city", self.new_geo).select(
-            F.col("name").alias("city"), F.col("id").alias("city_id"))
+        ship = self._ids_of("ship_mode", "ship_mode", "ship_mode_id")
+        city = self._ids_of("city", "city", "city_id")
         headers = (acc.withColumn("id", self._order_key())
                    .withColumn("customer_id", customer)
                    .join(ship, "ship_mode", "left").join(city, "city", "left"))
         self.writer.append("order_headers", headers.select(
             "id", "order_date", "ship_date", "ship_mode_id", "customer_id", "city_id"))
         product_ids = (self.products.groupBy("name").agg(F.min("id").alias("product_id"))
-                       .unionByName(self.new_hierarchy.where(F.col("kind") == "product")
+                       .unionByName(self.new_product_rows
                                     .select("name", surrogate_key(F.lit("product"), F.col("name"))
                                             .alias("product_id"))))
         lines = (request_items(acc).withColumn("order_id", self._order_key())
@@ -527,14 +562,13 @@ def resolve_named_dimensions(spark: SparkSession, root: str,
                              out_dir: str | None = None) -> DataFrame:
     """Market, segment and ship-mode names the load adds, with their first seq and id."""
     load = _fresh_load(spark, root, out_dir, ("dimensions",))
-    return new_named_dimensions(load.accepted, load.dims).select("kind", "name", "first_seq",
-                                                                 "id")
+    return new_named_dimensions(load.accepted, load.dims, load.new_rows)
 
 
 def resolve_geography(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Countries, states and cities the load adds, with parent and postal code."""
     load = _fresh_load(spark, root, out_dir, ("dimensions",))
-    return new_geography(load.accepted, load.dims)
+    return new_geography(load.accepted, load.dims, load.new_rows)
 
 
 def resolve_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -547,7 +581,8 @@ def load_product_hierarchy(spark: SparkSession, root: str,
                            out_dir: str | None = None) -> DataFrame:
     """Categories, sub-categories and products the load adds."""
     load = _fresh_load(spark, root, out_dir, ("dimensions", "products"))
-    return new_product_hierarchy(request_items(load.accepted), load.dims, load.products)
+    return new_product_hierarchy(request_items(load.accepted), load.dims, load.products,
+                                 new_rows=load.new_rows)
 
 
 def load_order_headers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

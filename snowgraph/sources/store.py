@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snowgraph.sources.tables import SCHEMAS, STORED_ORDER_TABLES, read_table
+from snowgraph.sources.tables import SCHEMAS, read_table
 
 _LOAD_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType()),
                              T.StructField("batch", T.IntegerType()),
@@ -37,21 +37,24 @@ class OrderStore:
         self.store_dir = store_dir.rstrip("/")
 
     def create(self) -> "OrderStore":
-        """Create the empty batch tables and load log if they are missing."""
-        for name in (*STORED_ORDER_TABLES, "rejected_requests"):
-            schema = SCHEMAS.get(name, REJECT_SCHEMA)
-            (self.spark.createDataFrame([], _with_batch(schema)).write.mode("ignore")
-             .partitionBy("batch", "attempt").parquet(self._path(name)))
-        (self.spark.createDataFrame([], _LOAD_SCHEMA).write.mode("ignore")
-         .partitionBy("batch", "attempt").parquet(f"{self.store_dir}/loads"))
+        """Nothing to create up front: a table or load log that no load has written yet
+        reads as empty."""
         return self
 
+    def _read(self, schema: T.StructType, path: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def _path(self, name: str) -> str:
         return f"{self.store_dir}/tables/{name}"
 
     def loads(self) -> DataFrame:
         """(batch, attempt) of every recorded load; the first attempt wins a batch."""
-        log = self.spark.read.schema(_LOAD_SCHEMA).parquet(f"{self.store_dir}/loads")
+        log = self._read(_LOAD_SCHEMA, f"{self.store_dir}/loads")
         return log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def is_loaded(self, batch: int) -> bool:
@@ -64,13 +67,7 @@ class OrderStore:
     def added(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Rows added to ``name`` by recorded loads, with their batch number."""
         schema = _with_batch(schema or SCHEMAS.get(name, REJECT_SCHEMA))
-        try:
-            delta = self.spark.read.schema(schema).parquet(self._path(name))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            # No load has written this table yet.
-            delta = self.spark.createDataFrame([], schema)
+        delta = self._read(schema, self._path(name))
         return delta.join(F.broadcast(self.loads()), ["batch", "attempt"], "left_semi")
 
     def table(self, name: str) -> DataFrame:
