@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Order lines with whole-row copies (equal ``id``) kept once.
 
-    The copies of a line share its ``order_id``, so the lines are hash-partitioned by
-    ``order_id`` once and deduplicated inside those partitions; the later join or
+    The copies of a line share its ``order_id`` (they are whole-row copies), so the
+    lines are hash-partitioned by ``order_id`` once and deduplicated inside those
+    partitions with a hash aggregate over the selected columns; the later join or
     aggregation by order reuses that partitioning instead of shuffling again.  Orders
     hold few lines, so the partitioning is not skewed even when one product or one
     account dominates.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    return lines.repartition("order_id").distinct()
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,

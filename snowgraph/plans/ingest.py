@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snowgraph.functions.keys import surrogate_key
 from snowgraph.session import new_output_dir
@@ -158,6 +159,26 @@ def check_requests(requests: DataFrame, header_ids: DataFrame, customer_ids: Dat
                      "_candidates", "_flags", "_base", "_dup"))
 
 
+# Columns of a validation result kept per batch by streaming loads.
+CHECKED_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("order_id", T.StringType()),
+    T.StructField("accepted", T.BooleanType()),
+    T.StructField("reasons", T.ArrayType(T.StringType()))])
+
+
+def mark_repeated_ids(checked: DataFrame, earlier_ids: DataFrame) -> DataFrame:
+    """Add ``duplicate_order`` to requests reusing an id accepted by an earlier batch."""
+    repeat = (checked.where(F.col("order_id").isNotNull())
+              .join(earlier_ids.select("order_id"), "order_id", "left_semi")
+              .select("seq", F.lit(True).alias("_again")))
+    reasons = F.when(F.col("_again").isNull(), F.col("reasons")).otherwise(
+        F.array_sort(F.array_distinct(F.concat("reasons", F.array(F.lit("duplicate_order"))))))
+    return (checked.join(repeat, "seq", "left")
+            .withColumn("reasons", reasons)
+            .withColumn("accepted", F.size("reasons") == 0)
+            .drop("_again"))
+
+
 def _store_keys(header_ids: DataFrame, customers: DataFrame, products: DataFrame):
     return (header_ids.select("id"), customers.select("id"), products.select("name"))
 
@@ -408,21 +429,43 @@ def order_summaries(accepted: DataFrame, customers: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 class OrderLoad:
-    """One batch of requests loaded into an :class:`OrderStore`."""
+    """One batch of requests loaded into an :class:`OrderStore`.
+
+    With ``as_one_load`` the batch is one piece of a longer feed (a stream): it is
+    validated as a single load of the whole feed would validate it, against the
+    stored tables as they were before the feed plus the requests that earlier
+    batches accepted (a repeated order id is then ``duplicate_order``).  Names,
+    customers and products are always resolved against the store as it stands, so
+    nothing is created twice.
+    """
 
-    def __init__(self, store: OrderStore, requests: DataFrame, batch: int):
+    def __init__(self, store: OrderStore, requests: DataFrame, batch: int,
+                 as_one_load: bool = False):
         self.store, self.requests, self.batch = store, requests, batch
         self.spark = store.spark
+        self.as_one_load = as_one_load
         self.writer: BatchWriter = store.begin(batch)
         self.dims = store.table("dim_names")
         self.customers = store.table("shop_customers")
         self.products = store.table("shop_products")
         self.headers = store.table("order_headers")
 
+    def _rule_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        if not self.as_one_load:
+            return _store_keys(self.headers, self.customers, self.products)
+        base = self.store.base_root
+        return _store_keys(read_table(self.spark, base, "order_headers"),
+                           read_table(self.spark, base, "shop_customers"),
+                           read_table(self.spark, base, "shop_products"))
+
     # Validation is written once; everything downstream reads the written rows.
     def check(self) -> DataFrame:
-        checked = check_requests(self.requests,
-                                 *_store_keys(self.headers, self.customers, self.products))
+        checked = check_requests(self.requests, *self._rule_tables())
+        if self.as_one_load:
+            earlier = (self.store.added("checked_requests", CHECKED_SCHEMA)
+                       .where("accepted AND order_id IS NOT NULL")
+                       .select("order_id").distinct())
+            checked = mark_repeated_ids(checked, earlier)
         path = f"{self.writer.folder('checked_requests')}"
         checked.write.parquet(path)
         self.checked = self.spark.read.parquet(path)
@@ -433,14 +476,21 @@ class OrderLoad:
         """New lookup rows with ids and parent ids, new products; computed once."""
         if hasattr(self, "new_rows"):
             return
-        self.new_rows = new_lookup_rows(self.accepted, self.dims)
+        self.new_rows = self._materialise("new_lookups",
+                                          new_lookup_rows(self.accepted, self.dims))
         self.ids = lookup_ids(self.dims, self.new_rows)
         parents = self.ids.select(F.col("kind").alias("parent_kind"),
                                   F.col("name").alias("parent_name"),
                                   F.col("id").alias("parent_id"))
         self.new_dim_rows = (self.new_rows.join(parents, ["parent_kind", "parent_name"], "left")
                              .select("id", "kind", "name", "parent_id", "postal_code"))
-        self.new_product_rows = new_products(request_items(self.accepted), self.products)
+        self.new_product_rows = self._materialise(
+            "new_products", new_products(request_items(self.accepted), self.products))
+
+    def _materialise(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result of this attempt once and read it back."""
+        df.write.parquet(self.writer.folder(name))
+        return self.spark.read.schema(df.schema).parquet(self.writer.folder(name))
 
     def _ids_of(self, kind: str, alias: str, id_alias: str) -> DataFrame:
         self._derive()
@@ -510,7 +560,9 @@ class OrderLoad:
                                                                          "reasons"))
 
     def summaries(self) -> DataFrame:
-        return order_summaries(self.accepted, self.customers)
+        customers = (read_table(self.spark, self.store.base_root, "shop_customers")
+                     if self.as_one_load else self.customers)
+        return order_summaries(self.accepted, customers)
 
     STEPS = ("dimensions", "products", "customers", "orders", "rejects")
 

@@ -62,9 +62,9 @@ def orders_by_subcategory_country(spark: SparkSession, root: str,
                                     "sales", "quantity", "profit")
     return (lines.join(products, "product_id")
                  .join(headers, "order_id")
-                 .dropDuplicates(["line_id"])
                  .select("line_id", "order_id", "order_date", "ship_date", "product_name",
                          "sales", "quantity", "profit")
+                 .distinct()
                  .orderBy(F.col("order_date").desc()))
 
 
@@ -164,9 +164,9 @@ def latest_lines_per_customer(spark: SparkSession, root: str, segment: str = "Ho
         candidates, ["customer_id"],
         [F.col("order_date").desc(), F.col("order_id").asc(), F.col("line_id").asc()],
         n, rank_fn=F.dense_rank)
-    return (ranked.dropDuplicates(["customer_id", "line_id"])
-                  .select("customer_id", "customer_name", "rank", "order_id", "order_date",
+    return (ranked.select("customer_id", "customer_name", "rank", "order_id", "order_date",
                           "line_id", "product_name", "sales")
+                  .distinct()
                   .orderBy("customer_name", F.col("order_date").desc()))
 
 
@@ -203,9 +203,9 @@ def latest_orders_per_customer(spark: SparkSession, root: str, segment: str = "H
                            [F.col("order_date").desc(), F.col("order_id").asc()], n,
                            rank_col="order_rank")
     return (kept.join(lines, "order_id")
-                .dropDuplicates(["line_id"])
                 .select("customer_id", "customer_name", "order_rank", "order_id",
-                        "order_date", "line_id", "product_name", "sales"))
+                        "order_date", "line_id", "product_name", "sales")
+                .distinct())
 
 
 LATEST_ORDERS_PER_CUSTOMER_SQL = """
@@ -257,9 +257,9 @@ def current_month_orders(spark: SparkSession, root: str, as_of=None) -> DataFram
                                     "sales", "quantity")
     return (lines.join(headers, "order_id")
                  .join(products, "product_id")
-                 .dropDuplicates(["line_id"])
                  .select("order_id", "order_date", "line_id", "product_name", "sales",
                          "quantity")
+                 .distinct()
                  .orderBy(F.col("order_date").desc(), F.col("order_id").asc()))
 
 

@@ -18,10 +18,7 @@ from snowgraph.plans import ingest
 from snowgraph.sources.store import OrderStore
 from snowgraph.sources.tables import SCHEMAS, read_table
 
-CHECKED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("order_id", T.StringType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("reasons", T.ArrayType(T.StringType()))])
+CHECKED_SCHEMA = ingest.CHECKED_SCHEMA
 
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("requests", T.LongType()),
@@ -67,15 +64,7 @@ def _check_batch(store: OrderStore, base_root: str, batch_df: DataFrame) -> Data
         read_table(spark, base_root, "shop_products").select("name"))
     earlier = (store.added("checked_requests", CHECKED_SCHEMA)
                .where("accepted AND order_id IS NOT NULL").select("order_id").distinct())
-    repeat = (checked.where(F.col("order_id").isNotNull())
-              .join(earlier, "order_id", "left_semi").select("seq")
-              .withColumn("_again", F.lit(True)))
-    reasons = F.when(F.col("_again").isNull(), F.col("reasons")).otherwise(
-        F.array_sort(F.array_distinct(F.concat("reasons", F.array(F.lit("duplicate_order"))))))
-    return (checked.join(repeat, "seq", "left")
-            .withColumn("reasons", reasons)
-            .withColumn("accepted", F.size("reasons") == 0)
-            .drop("_again"))
+    return ingest.mark_repeated_ids(checked, earlier)
 
 
 def stream_request_quarantine(spark: SparkSession, base_root: str, source_dir: str,
@@ -191,9 +180,11 @@ def stream_ingest_orders(spark: SparkSession, base_root: str, source_dir: str,
                          out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Load arriving requests batch by batch into the order store under ``out_dir``.
 
-    Micro-batch ``n`` is loaded as store batch ``n + 1`` against the stored tables as
-    they stand after all earlier batches.  Returns the load summaries of every
-    recorded batch.
+    Micro-batch ``n`` is loaded as store batch ``n + 1``.  Requests are validated as
+    one load of the whole feed would validate them (the tables before the stream,
+    plus ids accepted by earlier batches); names, customers and products resolve
+    against the tables as they stand after all earlier batches.  Returns the load
+    summaries of every recorded batch, which equal one load of all requests.
     """
     store = OrderStore(spark, base_root, f"{out_dir}/store").create()
 
@@ -201,7 +192,7 @@ def stream_ingest_orders(spark: SparkSession, base_root: str, source_dir: str,
         batch = epoch_id + 1
         if store.is_loaded(batch):
             return
-        ingest.OrderLoad(store, batch_df, batch).run()
+        ingest.OrderLoad(store, batch_df, batch, as_one_load=True).run()
 
     query = (request_stream(spark, source_dir, files_per_batch).writeStream
              .foreachBatch(handle)
