@@ -45,13 +45,17 @@ def orphan_violations(child: DataFrame, ref_col: str, parent_ids: DataFrame,
                       relationship: str, child_id: str = "id") -> DataFrame:
     """(relationship, child_id, missing_value) for non-null references without parent.
 
-    An anti-join: the parent key set is either broadcast by adaptive execution when
-    small, or both sides are shuffled by the key with skewed keys split.
+    The distinct reference values are found first (partial aggregation shrinks them
+    before any shuffle), anti-joined with the parent keys, and only the few missing
+    values are joined back to the child rows.  The child table is never shuffled
+    whole, and a value referenced by a large share of the rows costs one row.
     """
     refs = child.where(F.col(ref_col).isNotNull()).select(
         F.col(child_id).alias("child_id"), F.col(ref_col).alias("missing_value"))
     parents = parent_ids.select(F.col(parent_ids.columns[0]).alias("missing_value"))
-    return (refs.join(parents, "missing_value", "left_anti")
+    missing = (refs.select("missing_value").distinct()
+               .join(parents, "missing_value", "left_anti"))
+    return (refs.join(missing, "missing_value", "left_semi")
                 .select(F.lit(relationship).alias("relationship"), "child_id",
                         "missing_value")
                 .distinct())

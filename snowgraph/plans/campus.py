@@ -68,8 +68,12 @@ def build_campus_graph(spark: SparkSession, root: str,
     edges = read_table(spark, root, "graph_edges")
     G.classify_edges(spark, nodes, edges, G.EDGE_TYPES).write.parquet(f"{out}/edge_check")
     checked = spark.read.parquet(f"{out}/edge_check")
-    nodes.write.partitionBy("label").parquet(f"{out}/vertices")
+    # Range partitioning by (label, id) gives each task few labels (few files per
+    # folder) while a large label is still written by many tasks.
+    (nodes.repartitionByRange("label", "node_id")
+     .write.partitionBy("label").parquet(f"{out}/vertices"))
     (checked.where("valid").select("src", "rel", "dst")
+     .repartitionByRange("rel", "src")
      .write.partitionBy("rel").parquet(f"{out}/edges"))
     checked.where(~F.col("valid")).write.parquet(f"{out}/quarantine")
     return checked

@@ -335,13 +335,14 @@ def new_customers(accepted: DataFrame, customers: DataFrame) -> DataFrame:
     anonymous = (accepted.where(F.col("customer_id").isNull())
                  .select(F.col("seq").alias("first_seq"), "customer_id",
                          F.col("customer_name").alias("name"), "segment"))
+    # One row per customer id before the anti-join: a large account is one row.
     unknown = (accepted.where(F.col("customer_id").isNotNull())
-               .join(customers.select(F.col("id").alias("customer_id")), "customer_id",
-                     "left_anti")
                .groupBy("customer_id")
                .agg(F.min_by(F.struct(F.col("customer_name").alias("name"), "segment"),
                              "seq").alias("f"),
                     F.min("seq").alias("first_seq"))
+               .join(customers.select(F.col("id").alias("customer_id")), "customer_id",
+                     "left_anti")
                .select("first_seq", "customer_id", "f.name", "f.segment"))
     return anonymous.unionByName(unknown)
 

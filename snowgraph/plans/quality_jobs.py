@@ -258,3 +258,66 @@ def deduplicate_order_lines(spark: SparkSession, root: str,
 
 
 DEDUPLICATE_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_products"
+
+
+def lookup_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored lookup names of one kind that differ only by case or outer blanks.
+
+    Exact matching treats 'Warsaw', 'warsaw' and 'Warsaw ' as three places; this
+    lists each such family with its distinct spellings (sorted) and row count.
+    """
+    dims = read_table(spark, root, "dim_names").where(F.col("name").isNotNull())
+    key = F.lower(F.trim(F.col("name")))
+    return (dims.groupBy("kind", key.alias("folded"))
+            .agg(F.sort_array(F.collect_set("name")).alias("names"),
+                 F.count(F.lit(1)).alias("rows"))
+            .where(F.size("names") > 1))
+
+
+LOOKUP_NAME_COLLISIONS_SQL = """
+SELECT kind, lower(trim(name)) AS folded, list_sort(list(DISTINCT name)) AS names,
+       COUNT(*) AS rows
+FROM dim_names WHERE name IS NOT NULL
+GROUP BY kind, lower(trim(name))
+HAVING COUNT(DISTINCT name) > 1
+"""
+
+
+def customer_segment_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Requests for stored customers that name another name or segment.
+
+    Loads never update a known customer, so these are the requests whose customer
+    details are silently ignored.  One row per (customer, requested name, requested
+    segment) differing from the stored values, with the number of requests.
+    """
+    requests = read_table(spark, root, "order_requests").where(
+        F.col("customer_id").isNotNull())
+    customers = read_table(spark, root, "shop_customers")
+    segments = read_table(spark, root, "dim_names").select(
+        F.col("id").alias("segment_id"), F.col("name").alias("stored_segment"))
+    stored = (customers.select(F.col("id").alias("customer_id"),
+                               F.col("name").alias("stored_name"), "segment_id")
+              .join(segments, "segment_id", "left").drop("segment_id"))
+    asked = (requests.groupBy("customer_id", F.col("customer_name").alias("request_name"),
+                              F.col("segment").alias("request_segment"))
+             .agg(F.count(F.lit(1)).alias("requests")))
+    differs = (~F.col("request_name").eqNullSafe(F.col("stored_name"))
+               & F.col("request_name").isNotNull()) | \
+              ~F.col("request_segment").eqNullSafe(F.col("stored_segment"))
+    return (asked.join(stored, "customer_id").where(differs)
+            .select("customer_id", "stored_name", "stored_segment", "request_name",
+                    "request_segment", "requests"))
+
+
+CUSTOMER_SEGMENT_DRIFT_SQL = """
+WITH s AS (SELECT c.id AS customer_id, c.name AS stored_name, d.name AS stored_segment
+           FROM shop_customers c LEFT JOIN dim_names d ON d.id = c.segment_id),
+a AS (SELECT customer_id, customer_name AS request_name, segment AS request_segment,
+             COUNT(*) AS requests
+      FROM order_requests WHERE customer_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.customer_id, s.stored_name, s.stored_segment, a.request_name, a.request_segment,
+       a.requests
+FROM a JOIN s ON s.customer_id = a.customer_id
+WHERE (a.request_name IS NOT NULL AND a.request_name IS DISTINCT FROM s.stored_name)
+   OR a.request_segment IS DISTINCT FROM s.stored_segment
+"""

@@ -159,7 +159,13 @@ def latest_lines_per_customer(spark: SparkSession, root: str, segment: str = "Ho
     headers = (t.order_headers.select(F.col("id").alias("order_id"), "order_date",
                                       "customer_id")
                .join(_segment_customers(t, segment), "customer_id"))
-    candidates = _lines_with_products(t).join(headers, "order_id")
+    products = t.shop_products.select(F.col("id").alias("product_id"),
+                                      F.col("name").alias("product_name"))
+    # The segment's headers narrow the lines first; products are joined after.
+    candidates = (t.order_products.select(F.col("id").alias("line_id"), "order_id",
+                                          "product_id", "sales")
+                  .join(headers, "order_id")
+                  .join(products, "product_id"))
     ranked = top_n_per_group(
         candidates, ["customer_id"],
         [F.col("order_date").desc(), F.col("order_id").asc(), F.col("line_id").asc()],
@@ -445,11 +451,13 @@ def top_products_per_country(spark: SparkSession, root: str, k: int = 3) -> Data
     products = t.shop_products.select(F.col("id").alias("product_id"),
                                       F.col("name").alias("product_name"))
     lines = distinct_lines(t.order_products.select("id", "order_id", "product_id", "sales"))
+    # Products are checked after the roll-up: one row per (country, product) instead
+    # of one per line, so the hottest product never meets a join.
     totals = (lines.join(headers, "order_id")
-                   .join(products.select("product_id"), "product_id", "left_semi")
                    .groupBy("country", "product_id")
                    .agg(F.sum(F.col("sales").cast(MONEY)).alias("total"))
-                   .where(F.col("total").isNotNull()))
+                   .where(F.col("total").isNotNull())
+                   .join(products.select("product_id"), "product_id", "left_semi"))
     ranked = top_n_per_group(totals, ["country"],
                              [F.col("total").desc(), F.col("product_id").asc()], k)
     return (ranked.join(products, "product_id")
@@ -547,3 +555,52 @@ def approx_monthly_active_customers(spark: SparkSession, root: str,
     return (t.order_headers.where(F.col("customer_id").isNotNull())
             .groupBy(F.trunc("order_date", "month").alias("month"))
             .agg(F.approx_count_distinct("customer_id", relative_error).alias("customers")))
+
+
+# ---------------------------------------------------------------------------
+# Margins.
+# ---------------------------------------------------------------------------
+
+def order_line_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, profit and margin (profit over sales) per product category and month.
+
+    Lines count once (copies removed) and must reach an order; lines whose product,
+    sub-category or category row is missing fall into a null category.  margin is
+    null where sales sum to zero or null.
+    """
+    t = OrderTables.read(spark, root)
+    lines = distinct_lines(t.order_products.select("id", "order_id", "product_id", "sales",
+                                                   "profit"))
+    headers = t.order_headers.select(F.col("id").alias("order_id"),
+                                     F.trunc("order_date", "month").alias("month"))
+    categories = product_chain(t.shop_products, t.dim_names).select("product_id", "category")
+    per_product = (lines.join(headers, "order_id")
+                   .groupBy("month", "product_id")
+                   .agg(F.sum(F.col("sales").cast(MONEY)).alias("sales"),
+                        F.sum(F.col("profit").cast(MONEY)).alias("profit"),
+                        F.count(F.lit(1)).alias("lines")))
+    totals = (per_product.join(categories, "product_id", "left")
+              .groupBy("category", "month")
+              .agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
+                   F.sum("lines").cast("long").alias("lines")))
+    margin = F.when(F.col("sales") != 0, F.round(F.col("profit") / F.col("sales"), 6))
+    return totals.select("category", "month", F.col("sales").cast("double").alias("sales"),
+                         F.col("profit").cast("double").alias("profit"), "lines",
+                         margin.cast("double").alias("margin"))
+
+
+ORDER_LINE_MARGIN_BY_CATEGORY_SQL = """
+WITH l AS (SELECT DISTINCT id, order_id, product_id, sales, profit FROM order_products),
+t AS (
+  SELECT ca.name AS category, CAST(date_trunc('month', h.order_date) AS DATE) AS month,
+         SUM(CAST(l.sales AS DECIMAL(38,10))) AS sales,
+         SUM(CAST(l.profit AS DECIMAL(38,10))) AS profit, COUNT(*) AS lines
+  FROM l JOIN order_headers h ON h.id = l.order_id
+  LEFT JOIN shop_products p ON p.id = l.product_id
+  LEFT JOIN dim_names sc ON sc.id = p.sub_category_id
+  LEFT JOIN dim_names ca ON ca.id = sc.parent_id
+  GROUP BY 1, 2)
+SELECT category, month, CAST(sales AS DOUBLE) AS sales, CAST(profit AS DOUBLE) AS profit,
+       lines, CASE WHEN sales <> 0 THEN round(CAST(profit / sales AS DOUBLE), 6) END AS margin
+FROM t
+"""

@@ -59,3 +59,13 @@ def test_planted_violations(spark):
     assert preds == {("b", "quantity_nonnegative", -1.0), ("b", "discount_max_90", 90.5)}
     lengths = {tuple(r) for r in length_violations(df, "t", {"name": 100}).collect()}
     assert lengths == {("t", "name", "b", 101)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (q.lookup_name_collisions, q.LOOKUP_NAME_COLLISIONS_SQL),
+    (q.customer_segment_drift, q.CUSTOMER_SEGMENT_DRIFT_SQL),
+], ids=["lookup_name_collisions", "customer_segment_drift"])
+def test_added_checks_match_sql(spark, data_dir, scale, job, sql):
+    root = f"{data_dir}/{scale}"
+    assert_same_rows(job(spark, root), sql, root)

@@ -21,6 +21,7 @@ CASES = [
     (reports.top_products_per_country, reports.TOP_PRODUCTS_PER_COUNTRY_SQL, {}),
     (reports.customer_order_totals, reports.CUSTOMER_ORDER_TOTALS_SQL, {}),
     (reports.shipping_delay_by_mode, reports.SHIPPING_DELAY_BY_MODE_SQL, {}),
+    (reports.order_line_margin_by_category, reports.ORDER_LINE_MARGIN_BY_CATEGORY_SQL, {}),
 ]
 
 
