@@ -3,6 +3,7 @@
 from snowgraph.functions.keys import surrogate_key, uuid_text
 from snowgraph.functions.numeric import round_half_up_ratio
 from snowgraph.functions.ranges import range_number, yearly_bounds
+from snowgraph.functions.scalars import day_add, list_pick, seeded_uniform, to_integer
 
 __all__ = ["surrogate_key", "uuid_text", "round_half_up_ratio", "range_number",
-           "yearly_bounds"]
+           "yearly_bounds", "day_add", "list_pick", "seeded_uniform", "to_integer"]

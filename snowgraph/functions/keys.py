@@ -16,10 +16,10 @@ _SEP = "\u001f"
 
 
 def uuid_text(hex32: Column) -> Column:
-    """Format 32 hexadecimal digits as lower-case 8-4-4-4-12 text."""
-    return F.concat_ws("-", F.substring(hex32, 1, 8), F.substring(hex32, 9, 4),
-                       F.substring(hex32, 13, 4), F.substring(hex32, 17, 4),
-                       F.substring(hex32, 21, 12))
+    """Format 32 hexadecimal digits as lower-case 8-4-4-4-12 text (null stays null)."""
+    return F.concat(F.substring(hex32, 1, 8), F.lit("-"), F.substring(hex32, 9, 4),
+                    F.lit("-"), F.substring(hex32, 13, 4), F.lit("-"),
+                    F.substring(hex32, 17, 4), F.lit("-"), F.substring(hex32, 21, 12))
 
 
 def surrogate_key(kind: str | Column, *parts: Column) -> Column:

@@ -74,3 +74,18 @@ def product_chain(shop_products: DataFrame, dim_names: DataFrame) -> DataFrame:
             .join(sub, "sub_category_id", "left")
             .join(cat, "_category_id", "left")
             .select("product_id", "product", "sub_category", "category"))
+
+
+def lookup_scalar(df: DataFrame, lookups: DataFrame, key: str, name_col: str = "name",
+                  id_col: str = "id", out_col: str = "id") -> DataFrame:
+    """Resolve ``df[key]`` to the id of the lookup row with that exact name.
+
+    A name without a row gives null; a name held by several rows is ambiguous and
+    fails the query, as a scalar lookup must return one value.
+    """
+    by_name = (lookups.groupBy(F.col(name_col).alias(key))
+               .agg(F.min(id_col).alias("_id"), F.count(F.lit(1)).alias("_n")))
+    resolved = F.when(F.col("_n") > 1,
+                      F.raise_error(F.concat(F.lit("ambiguous name: "), F.col(key))).cast("string")) \
+                .otherwise(F.col("_id"))
+    return df.join(by_name, key, "left").withColumn(out_col, resolved).drop("_id", "_n")
