@@ -55,12 +55,18 @@ _ROUND2 = ("CASE WHEN {n} > 0 THEN sign({s}) * CAST((CAST(abs({s}) * 1000000 AS
 # Loading.
 # ---------------------------------------------------------------------------
 
+# Vertex properties that lookups by name use, per label.
+LOOKUP_PROPERTIES = {"Student": "first_name", "Lecturer": "surname", "Subject": "name",
+                     "Programme": "name", "Faculty": "name"}
+
+
 def build_campus_graph(spark: SparkSession, root: str,
                        out_dir: str | None = None) -> DataFrame:
     """Check every edge against its type, then store vertices and edges.
 
-    Writes ``vertices`` (one folder per label), ``edges`` (one folder per type, valid
-    edges only) and ``quarantine`` (the other edges).  Returns every edge row with
+    Writes ``vertices`` (one folder per label, with a ``lookup_key`` column holding the
+    property that name lookups use, sorted by it), ``edges`` (one folder per type,
+    valid edges only, sorted by source) and ``quarantine`` (the other edges).  Returns every edge row with
     its end labels and validity.
     """
     out = out_dir or new_output_dir(spark, "campus_graph")
@@ -68,12 +74,19 @@ def build_campus_graph(spark: SparkSession, root: str,
     edges = read_table(spark, root, "graph_edges")
     G.classify_edges(spark, nodes, edges, G.EDGE_TYPES).write.parquet(f"{out}/edge_check")
     checked = spark.read.parquet(f"{out}/edge_check")
-    # Range partitioning by (label, id) gives each task few labels (few files per
-    # folder) while a large label is still written by many tasks.
-    (nodes.repartitionByRange("label", "node_id")
+    # Vertices are sorted by their lookup property inside each label folder, so file
+    # and row-group statistics serve lookups by name; range partitioning gives each
+    # task few labels (few files per folder) while a large label is still written by
+    # many tasks.
+    key = F.lit(None).cast("string")
+    for label, prop in LOOKUP_PROPERTIES.items():
+        key = F.when(F.col("label") == label, F.col(prop)).otherwise(key)
+    order = ["label", "lookup_key", "node_id"]
+    (nodes.withColumn("lookup_key", key)
+     .repartitionByRange(*order).sortWithinPartitions(*order)
      .write.partitionBy("label").parquet(f"{out}/vertices"))
     (checked.where("valid").select("src", "rel", "dst")
-     .repartitionByRange("rel", "src")
+     .repartitionByRange("rel", "src", "dst").sortWithinPartitions("rel", "src", "dst")
      .write.partitionBy("rel").parquet(f"{out}/edges"))
     checked.where(~F.col("valid")).write.parquet(f"{out}/quarantine")
     return checked

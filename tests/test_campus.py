@@ -152,3 +152,20 @@ def test_graph_sample_edges_job(spark, data_dir):
     n = n_left * n_right
     assert abs(len(rows) - n * 0.5) <= 4 * math.sqrt(n * 0.25)
     assert len(set(rows)) == len(rows)
+
+
+def test_build_writes_sorted_lookups_by_label(spark, data_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+    out = str(tmp_path / "g")
+    c.build_campus_graph(spark, f"{data_dir}/sf0.01", out_dir=out)
+    labels = {p.split("label=")[1] for p in glob.glob(f"{out}/vertices/label=*")}
+    assert {"Student", "Lecturer", "Book", "Grade"} <= labels
+    for f in glob.glob(f"{out}/vertices/label=Student/*.parquet"):
+        keys = [k for k in pq.read_table(f).column("lookup_key").to_pylist() if k is not None]
+        assert keys == sorted(keys)
+    rels = {p.split("rel=")[1] for p in glob.glob(f"{out}/edges/rel=*")}
+    assert rels <= set(G.EDGE_TYPES)
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert quarantined.where("valid").count() == 0
