@@ -37,7 +37,7 @@ def _top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-# Valid edges in reference SQL: an edge whose ends exist with its type's labels.
+# Valid edges in expected-result SQL: an edge whose ends exist with its type's labels.
 VALID_EDGES_SQL = "WITH types(rel, sl, dl) AS (VALUES " + ", ".join(
     f"('{r}', '{s}', '{d}')" for r, (s, d) in G.EDGE_TYPES.items()) + """),
 ve AS (SELECT e.src, e.rel, e.dst FROM graph_edges e
@@ -46,7 +46,7 @@ ve AS (SELECT e.src, e.rel, e.dst FROM graph_edges e
        JOIN graph_nodes d ON d.node_id = e.dst AND d.label = t.dl)
 """
 
-# Exact half-away-from-zero rounding of sum/count to two places, in reference SQL.
+# Exact half-away-from-zero rounding of sum/count to two places, in expected-result SQL.
 _ROUND2 = ("CASE WHEN {n} > 0 THEN sign({s}) * CAST((CAST(abs({s}) * 1000000 AS HUGEINT) * 200 "
            "+ {n} * 1000000) // ({n} * 2000000) AS DOUBLE) / 100 END")
 

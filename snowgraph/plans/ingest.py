@@ -701,7 +701,7 @@ def lookup_dimension_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: the validation rules restated over the stored tables.
+# Expected-result SQL: the validation rules restated over the stored tables.
 # ---------------------------------------------------------------------------
 
 CHECKED_REQUESTS_SQL = """

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Comparing a Spark result with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-# Tables a reference query may read, registered as views under their own names.
+# Tables an expected-result query may read, registered as views under their own names.
 TABLES = ("order_requests", "order_headers", "order_products", "shop_customers",
           "shop_products", "dim_names", "graph_nodes", "graph_edges")
 

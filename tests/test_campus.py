@@ -1,4 +1,4 @@
-"""Campus graph jobs against reference SQL, hand-made graphs and brute force."""
+"""Campus graph jobs against expected-result SQL, hand-made graphs and brute force."""
 
 from __future__ import annotations
 

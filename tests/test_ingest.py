@@ -1,4 +1,4 @@
-"""Order ingest: validation and loaded rows against reference SQL, golden cases."""
+"""Order ingest: validation and loaded rows against expected-result SQL, golden cases."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def _item(cat, sub, product, qty=1, disc=0.0, sales=100.0, profit=10.0, ship=5.0
     return (cat, sub, product, qty, disc, sales, profit, ship)
 
 
-# Made-up requests for the test, after the sample order of the original scripts.
+# Made-up requests for the test: a two-item order into empty tables.
 SAMPLE_ITEMS = [_item("Furniture", "Table", "Dining table", 1, 10.0, 1000.0, 150.0, 20.0),
                 _item("Technology", "Headphones", "XM4", 1, 0.0, 1200.0, 600.0, 10.0)]
 

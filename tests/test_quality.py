@@ -1,4 +1,4 @@
-"""Data-quality checks against reference SQL and on hand-made rows."""
+"""Data-quality checks against expected-result SQL and on hand-made rows."""
 
 from __future__ import annotations
 

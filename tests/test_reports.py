@@ -1,4 +1,4 @@
-"""Order reports against reference SQL, at two scales and on the odd tables."""
+"""Order reports against expected-result SQL, at two scales and on the odd tables."""
 
 from __future__ import annotations
 
