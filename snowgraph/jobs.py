@@ -22,7 +22,8 @@ JOBS: dict[str, Callable] = {
         quality_jobs.check_unique_product_names, quality_jobs.check_length,
         quality_jobs.check_has_items, quality_jobs.data_quality_report,
         quality_jobs.deduplicate_order_lines, quality_jobs.lookup_name_collisions,
-        quality_jobs.customer_segment_drift,
+        quality_jobs.customer_segment_drift, quality_jobs.resent_requests,
+        quality_jobs.late_requests_by_market,
         layout_jobs.write_clustered_copy, layout_jobs.write_shipped_orders_copy,
         layout_jobs.write_measure_copy, layout_jobs.rewrite_compressed,
         layout_jobs.assign_range_partition, layout_jobs.write_range_partitioned,

@@ -70,9 +70,9 @@ def _conflict_candidates() -> Column:
     n = F.size(triples)
     same_as_previous = F.transform(
         F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
-        lambda i: F.when((n >= i) & (F.element_at(triples, i).p
-                                     == F.element_at(triples, i - 1).p),
-                         F.element_at(triples, i).p))
+        lambda i: F.when(F.try_element_at(triples, i).p
+                         == F.try_element_at(triples, i - 1).p,
+                         F.try_element_at(triples, i).p))
     return F.array_distinct(F.filter(same_as_previous, lambda p: p.isNotNull()))
 
 

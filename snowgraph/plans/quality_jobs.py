@@ -321,3 +321,68 @@ FROM a JOIN s ON s.customer_id = a.customer_id
 WHERE (a.request_name IS NOT NULL AND a.request_name IS DISTINCT FROM s.stored_name)
    OR a.request_segment IS DISTINCT FROM s.stored_segment
 """
+
+
+def _request_content(requests: DataFrame) -> Column:
+    """A digest of everything a request says except when it was sent (seq, received_at)."""
+    content = [c for c in requests.columns if c not in ("seq", "received_at")]
+    return F.sha2(F.to_json(F.struct(*content)), 256)
+
+
+def resent_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that repeat an earlier request's whole content under a later seq.
+
+    One row per resend: the first request's seq, the resend's seq, the order id (if
+    any) and the hours between their arrivals.  Requests are grouped by a digest of
+    their content; a request sent many times yields one row per resend, never pairs
+    of resends.
+    """
+    requests = read_table(spark, root, "order_requests")
+    keyed = requests.select("seq", "order_id", "received_at",
+                            _request_content(requests).alias("_content"))
+    firsts = (keyed.groupBy("_content")
+              .agg(F.min_by(F.struct("seq", "received_at"), "seq").alias("first"),
+                   F.count(F.lit(1)).alias("_copies"))
+              .where(F.col("_copies") > 1))
+    hours = (F.unix_micros("received_at") - F.unix_micros("first.received_at")) / 3.6e9
+    return (keyed.join(firsts, "_content")
+            .where(F.col("seq") != F.col("first.seq"))
+            .select(F.col("first.seq").alias("first_seq"), "seq", "order_id",
+                    F.round(hours, 6).alias("hours_later")))
+
+
+RESENT_REQUESTS_SQL = """
+WITH k AS (
+  SELECT seq, order_id, received_at,
+         sha256(to_json(struct_pack(order_id, order_date, ship_date, ship_mode, customer_id,
+                                    customer_name, segment, market, country, state, city,
+                                    postal_code, items))) AS content
+  FROM order_requests),
+f AS (SELECT content, MIN(seq) AS first_seq, arg_min(received_at, seq) AS first_at
+      FROM k GROUP BY content HAVING COUNT(*) > 1)
+SELECT f.first_seq, k.seq, k.order_id,
+       round((epoch_us(k.received_at) - epoch_us(f.first_at)) / 3.6e9, 6) AS hours_later
+FROM k JOIN f ON f.content = k.content
+WHERE k.seq <> f.first_seq
+"""
+
+
+def late_requests_by_market(spark: SparkSession, root: str, months: int = 1) -> DataFrame:
+    """Requests arriving ``months`` or more after their order date, per market and
+    arrival month, with the largest delay in days."""
+    requests = read_table(spark, root, "order_requests")
+    arrived = F.to_date("received_at")
+    late = requests.where(arrived >= F.add_months("order_date", months))
+    return (late.groupBy("market", F.trunc(arrived, "month").alias("arrival_month"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.max(F.datediff(arrived, "order_date")).alias("max_days_late")))
+
+
+LATE_REQUESTS_BY_MARKET_SQL = """
+SELECT market, CAST(date_trunc('month', CAST(received_at AS DATE)) AS DATE) AS arrival_month,
+       COUNT(*) AS requests,
+       MAX(date_diff('day', order_date, CAST(received_at AS DATE))) AS max_days_late
+FROM order_requests
+WHERE CAST(received_at AS DATE) >= order_date + INTERVAL 1 MONTH
+GROUP BY 1, 2
+"""

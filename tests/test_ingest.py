@@ -164,3 +164,22 @@ def test_create_tables_is_idempotent(spark, tmp_path):
     create_tables(spark, root)
     for name in ("order_headers", "dim_names"):
         assert spark.read.parquet(f"{root}/{name}.parquet").count() == 0
+
+
+def test_conflict_candidates_on_odd_item_lists(spark):
+    def it(cat, sub, product):
+        return (cat, sub, product, 1, 0.0, 1.0, 1.0, 1.0)
+    # Made-up item lists for the test.
+    lists = [
+        [it("A", "x", "P"), it("B", "x", "P"), it("A", "x", "Q"), it("A", "x", "Q")],
+        [it("A", "x", "P")],
+        [],
+        None,
+        [it("A", "x", None), it("B", "y", None)],
+        [it("A", "x", "R"), it(None, "x", "R"), it("A", "y", "S"), it("A", "y", "S")],
+    ]
+    rows = [_request(i + 1, items) for i, items in enumerate(lists)]
+    df = spark.createDataFrame(rows, SCHEMAS["order_requests"])
+    got = {r.seq: sorted(r.c) for r in I._local_checks(df).select(
+        "seq", F.col("_candidates").alias("c")).collect()}
+    assert got == {1: ["P"], 2: [], 3: [], 4: [], 5: [], 6: ["R"]}

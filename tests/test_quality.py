@@ -65,7 +65,33 @@ def test_planted_violations(spark):
 @pytest.mark.parametrize("job,sql", [
     (q.lookup_name_collisions, q.LOOKUP_NAME_COLLISIONS_SQL),
     (q.customer_segment_drift, q.CUSTOMER_SEGMENT_DRIFT_SQL),
-], ids=["lookup_name_collisions", "customer_segment_drift"])
+    (q.late_requests_by_market, q.LATE_REQUESTS_BY_MARKET_SQL),
+    (q.resent_requests, q.RESENT_REQUESTS_SQL),
+], ids=["lookup_name_collisions", "customer_segment_drift", "late_requests_by_market",
+        "resent_requests"])
 def test_added_checks_match_sql(spark, data_dir, scale, job, sql):
     root = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_resent_requests(spark, data_dir):
+    from pyspark.sql import functions as F
+    root = f"{data_dir}/sf0.01"
+    rows = q.resent_requests(spark, root).collect()
+    assert rows and all(r.seq > r.first_seq and r.hours_later >= 0 for r in rows)
+    requests = spark.read.parquet(f"{root}/order_requests.parquet")
+    content = [c for c in requests.columns if c not in ("seq", "received_at")]
+    by_seq = {r.seq: r for r in requests.collect()}
+    for r in rows[:50]:
+        a, b = by_seq[r.first_seq], by_seq[r.seq]
+        assert all(a[c] == b[c] for c in content)
+    # Brute force: every request whose content appeared at a lower seq is listed once.
+    seen, want = {}, set()
+    for s in sorted(by_seq):
+        key = repr([by_seq[s][c] for c in content])
+        if key in seen:
+            want.add((seen[key], s))
+        else:
+            seen[key] = s
+    assert {(r.first_seq, r.seq) for r in rows} == want
+    _ = F
