@@ -39,6 +39,6 @@ JOBS: dict[str, Callable] = {
         campus.enrolment_by_unit, campus.programme_borrowed_books, campus.link_classmates,
         campus.classmate_counts, campus.link_lecturer_authors, campus.lecturer_own_books,
         campus.borrowing_vs_authorship, campus.graph_detach_delete,
-        campus.graph_sample_edges,
+        campus.graph_sample_edges, campus.lecturer_workload, campus.book_demand_vs_copies,
     ]
 }

@@ -560,3 +560,82 @@ def graph_sample_edges(spark: SparkSession, root: str, left: str = "Programme",
     kept = G.sample_edges(spark, left_ids, right_ids, p, seed, f"{out}/work")
     kept.write.parquet(f"{out}/edges/rel={rel}")
     return spark.read.parquet(f"{out}/edges/rel={rel}").select("src", "dst")
+
+
+# ---------------------------------------------------------------------------
+# Workload and book demand.
+# ---------------------------------------------------------------------------
+
+def lecturer_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per lecturer name: distinct subjects taught, their groups and their exams.
+
+    Namesakes merge; a group or exam shared by two of the name's subjects counts
+    once.  Pairs are deduplicated after every hop, so the work is bounded by distinct
+    (name, subject), (name, group) and (name, exam) pairs.
+    """
+    g = read_graph(spark, root)
+    taught = _lecturer_subjects(g)
+    units = [taught.select("first_name", "surname", F.lit("subject").alias("kind"),
+                           F.col("subject").alias("unit"))]
+    for rel, kind in (("group_of", "group"), ("exam_in", "exam")):
+        links = g.edges(rel).select(F.col("src").alias("unit"),
+                                    F.col("dst").alias("subject")).distinct()
+        units.append(taught.join(links, "subject")
+                     .select("first_name", "surname", F.lit(kind).alias("kind"), "unit"))
+    # One grouping (null names form their own group) instead of joins on names.
+    counted = (units[0].unionByName(units[1]).unionByName(units[2]).distinct()
+               .groupBy("first_name", "surname")
+               .agg(*[F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}s")
+                      for k in ("subject", "group", "exam")]))
+    return counted.select("first_name", "surname", "subjects", "groups", "exams")
+
+
+LECTURER_WORKLOAD_SQL = VALID_EDGES_SQL + """,
+ls AS (SELECT DISTINCT l.first_name, l.surname, t.dst AS subject
+       FROM ve t JOIN graph_nodes l ON l.node_id = t.src WHERE t.rel = 'teaches'),
+s AS (SELECT first_name, surname, COUNT(*) AS subjects FROM ls GROUP BY 1, 2),
+gr AS (SELECT ls.first_name, ls.surname, COUNT(DISTINCT e.src) AS groups
+       FROM ls JOIN ve e ON e.dst = ls.subject AND e.rel = 'group_of' GROUP BY 1, 2),
+ex AS (SELECT ls.first_name, ls.surname, COUNT(DISTINCT e.src) AS exams
+       FROM ls JOIN ve e ON e.dst = ls.subject AND e.rel = 'exam_in' GROUP BY 1, 2)
+SELECT s.first_name, s.surname, s.subjects, COALESCE(gr.groups, 0) AS groups,
+       COALESCE(ex.exams, 0) AS exams
+FROM s
+LEFT JOIN gr ON gr.first_name IS NOT DISTINCT FROM s.first_name
+            AND gr.surname IS NOT DISTINCT FROM s.surname
+LEFT JOIN ex ON ex.first_name IS NOT DISTINCT FROM s.first_name
+            AND ex.surname IS NOT DISTINCT FROM s.surname
+"""
+
+
+def book_demand_vs_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per book: distinct borrowers, its copies, the libraries holding it, and
+    borrowers per copy (null without a positive copy count)."""
+    g = read_graph(spark, root)
+    books = g.vertices("Book").select(F.col("node_id").alias("book_id"), "book_title",
+                                      "copies")
+    borrowers = (g.edges("borrowed").select(F.col("dst").alias("book_id"), "src").distinct()
+                 .groupBy("book_id").agg(F.count(F.lit(1)).alias("borrowers")))
+    libraries = (g.edges("held_in").select(F.col("src").alias("book_id"), "dst").distinct()
+                 .groupBy("book_id").agg(F.count(F.lit(1)).alias("libraries")))
+    out = (books.join(borrowers, "book_id", "left").join(libraries, "book_id", "left")
+           .select("book_id", "book_title", "copies",
+                   F.coalesce("borrowers", F.lit(0)).cast("long").alias("borrowers"),
+                   F.coalesce("libraries", F.lit(0)).cast("long").alias("libraries")))
+    per_copy = F.when(F.col("copies") > 0,
+                      F.round(F.col("borrowers") / F.col("copies"), 6))
+    return out.withColumn("borrowers_per_copy", per_copy)
+
+
+BOOK_DEMAND_VS_COPIES_SQL = VALID_EDGES_SQL + """,
+b AS (SELECT dst AS book_id, COUNT(DISTINCT src) AS borrowers FROM ve
+      WHERE rel = 'borrowed' GROUP BY dst),
+h AS (SELECT src AS book_id, COUNT(DISTINCT dst) AS libraries FROM ve
+      WHERE rel = 'held_in' GROUP BY src)
+SELECT n.node_id AS book_id, n.book_title, n.copies, COALESCE(b.borrowers, 0) AS borrowers,
+       COALESCE(h.libraries, 0) AS libraries,
+       CASE WHEN n.copies > 0 THEN round(COALESCE(b.borrowers, 0) / n.copies, 6) END
+         AS borrowers_per_copy
+FROM graph_nodes n LEFT JOIN b ON b.book_id = n.node_id LEFT JOIN h ON h.book_id = n.node_id
+WHERE n.label = 'Book'
+"""

@@ -25,6 +25,8 @@ CASES = [
     (c.lecturer_own_books, c.LECTURER_OWN_BOOKS_SQL),
     (c.borrowing_vs_authorship, c.BORROWING_VS_AUTHORSHIP_SQL),
     (c.graph_detach_delete, c.GRAPH_DETACH_DELETE_SQL),
+    (c.lecturer_workload, c.LECTURER_WORKLOAD_SQL),
+    (c.book_demand_vs_copies, c.BOOK_DEMAND_VS_COPIES_SQL),
 ]
 
 
