@@ -35,6 +35,7 @@ class OrderStore:
         self.spark = spark
         self.base_root = base_root
         self.store_dir = store_dir.rstrip("/")
+        self._recorded: dict[int, str] | None = None
 
     def create(self) -> "OrderStore":
         """Nothing to create up front: a table or load log that no load has written yet
@@ -57,18 +58,32 @@ class OrderStore:
         log = self._read(_LOAD_SCHEMA, f"{self.store_dir}/loads")
         return log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
+    def recorded(self) -> dict[int, str]:
+        """batch -> attempt of the recorded loads, read once until the next commit.
+
+        The log has one row per load (it grows with the number of loads, not with
+        the data), so it is small enough to hold on the driver.
+        """
+        if self._recorded is None:
+            self._recorded = {r.batch: r.attempt for r in self.loads().collect()}
+        return self._recorded
+
     def is_loaded(self, batch: int) -> bool:
-        return self.loads().where(F.col("batch") == batch).limit(1).count() > 0
+        return batch in self.recorded()
 
     def next_batch(self) -> int:
-        last = self.loads().agg(F.max("batch").alias("b")).first().b
-        return (last or 0) + 1
+        return max(self.recorded(), default=0) + 1
 
     def added(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Rows added to ``name`` by recorded loads, with their batch number."""
         schema = _with_batch(schema or SCHEMAS.get(name, REJECT_SCHEMA))
         delta = self._read(schema, self._path(name))
-        return delta.join(F.broadcast(self.loads()), ["batch", "attempt"], "left_semi")
+        keys = [f"{b}/{a}" for b, a in self.recorded().items()]
+        # A predicate on partition columns only: unrecorded attempts are pruned when
+        # the files are listed, before any task runs.
+        recorded = (F.concat_ws("/", F.col("batch").cast("string"), F.col("attempt"))
+                    .isin(keys) if keys else F.lit(False))
+        return delta.where(recorded)
 
     def table(self, name: str) -> DataFrame:
         """The stored table as it stands: base rows plus every recorded load."""
@@ -111,3 +126,4 @@ class BatchWriter:
         (spark.range(1).select(F.current_timestamp().alias("loaded_at"))
          .write.mode("append")
          .parquet(f"{self.store.store_dir}/loads/batch={self.batch}/attempt={self.attempt}"))
+        self.store._recorded = None
