@@ -371,7 +371,8 @@ def late_requests_by_market(spark: SparkSession, root: str, months: int = 1) ->
     """Requests arriving ``months`` or more after their order date, per market and
     arrival month, with the largest delay in days."""
     requests = read_table(spark, root, "order_requests")
-    arrived = F.to_date("received_at")
+    # The UTC calendar day of arrival, whatever the session time zone.
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
     late = requests.where(arrived >= F.add_months("order_date", months))
     return (late.groupBy("market", F.trunc(arrived, "month").alias("arrival_month"))
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -379,10 +380,11 @@ def late_requests_by_market(spark: SparkSession, root: str, months: int = 1) ->
 
 
 LATE_REQUESTS_BY_MARKET_SQL = """
-SELECT market, CAST(date_trunc('month', CAST(received_at AS DATE)) AS DATE) AS arrival_month,
-       COUNT(*) AS requests,
-       MAX(date_diff('day', order_date, CAST(received_at AS DATE))) AS max_days_late
-FROM order_requests
-WHERE CAST(received_at AS DATE) >= order_date + INTERVAL 1 MONTH
+WITH r AS (SELECT market, order_date, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrived
+           FROM order_requests)
+SELECT market, CAST(date_trunc('month', arrived) AS DATE) AS arrival_month,
+       COUNT(*) AS requests, MAX(date_diff('day', order_date, arrived)) AS max_days_late
+FROM r
+WHERE arrived >= order_date + INTERVAL 1 MONTH
 GROUP BY 1, 2
 """

@@ -95,3 +95,15 @@ def test_resent_requests(spark, data_dir):
             seen[key] = s
     assert {(r.first_seq, r.seq) for r in rows} == want
     _ = F
+
+
+def test_late_requests_do_not_depend_on_session_time_zone(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        far_east = sorted(map(tuple, q.late_requests_by_market(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sorted(map(tuple, q.late_requests_by_market(spark, root).collect()))
+    assert far_east == utc
