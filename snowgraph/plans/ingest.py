@@ -877,3 +877,12 @@ SELECT u.kind, u.name, COALESCE(m.matches, 0) AS matches,
 FROM used u LEFT JOIN m ON m.kind = u.kind AND m.name = u.name
 WHERE u.name IS NOT NULL
 """
+
+# Per-month totals of accepted requests, as the monthly stream keeps them.
+MONTHLY_REQUEST_SALES_SQL = _ACCEPTED_SQL + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*) AS requests,
+       SUM(len(items)) AS items,
+       CAST(SUM(list_sum(list_transform(items, lambda x: CAST(x.sales AS DECIMAL(38,10)))))
+            AS DOUBLE) AS sales
+FROM acc GROUP BY 1
+"""

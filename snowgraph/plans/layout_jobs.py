@@ -132,3 +132,11 @@ READ_DATE_RANGE_SQL = """
 SELECT * FROM order_headers
 WHERE order_date BETWEEN DATE '2024-02-01' AND DATE '2024-05-31'
 """
+
+
+WRITE_RANGE_PARTITIONED_SQL = """
+SELECT *, CAST(1 + (SELECT COUNT(*) FROM range(2020, 2032) y(v)
+                    WHERE make_date(CAST(y.v AS INTEGER), 1, 1) <= order_date)
+               AS INTEGER) AS range_no
+FROM order_headers
+"""

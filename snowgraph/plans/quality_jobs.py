@@ -388,3 +388,19 @@ FROM r
 WHERE arrived >= order_date + INTERVAL 1 MONTH
 GROUP BY 1, 2
 """
+
+
+# Violation counts per (check, table), from the checks' own expected-result SQL.
+DATA_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS check_name, table_name, COUNT(*) AS violations FROM ({sql}) "
+     "GROUP BY table_name"
+     for name, sql in (("check_not_null", CHECK_NOT_NULL_SQL),
+                       ("check_primary_key", CHECK_PRIMARY_KEY_SQL),
+                       ("check_length", CHECK_LENGTH_SQL))]
+    + [f"SELECT 'check_foreign_key', split_part(relationship, '.', 1), COUNT(*) "
+       f"FROM ({CHECK_FOREIGN_KEY_SQL}) GROUP BY 2"]
+    + [f"SELECT '{name}', '{table}', COUNT(*) FROM ({sql}) HAVING COUNT(*) > 0"
+       for name, table, sql in (
+           ("check_predicate", "order_products", CHECK_PREDICATE_SQL),
+           ("check_unique_product_names", "shop_products", CHECK_UNIQUE_PRODUCT_NAMES_SQL),
+           ("check_has_items", "order_headers", CHECK_HAS_ITEMS_SQL))])

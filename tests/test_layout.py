@@ -76,7 +76,7 @@ def test_range_partitioned_copy(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     out = str(tmp_path / "ranges")
     back = lj.write_range_partitioned(spark, root, out_dir=out)
-    assert_same_rows(back.drop("range_no"), "SELECT * FROM order_headers", root)
+    assert_same_rows(back, lj.WRITE_RANGE_PARTITIONED_SQL, root)
     folders = sorted(p.split("range_no=")[1] for p in glob.glob(f"{out}/range_no=*"))
     assert folders and all(1 <= int(f) <= 13 for f in folders)
     for f in glob.glob(f"{out}/range_no=*/*.parquet"):

@@ -107,3 +107,9 @@ def test_late_requests_do_not_depend_on_session_time_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", before)
     utc = sorted(map(tuple, q.late_requests_by_market(spark, root).collect()))
     assert far_east == utc
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    assert_same_rows(q.data_quality_report(spark, root), q.DATA_QUALITY_REPORT_SQL, root)

@@ -92,3 +92,10 @@ def test_ingest_stream_matches_one_batch_for_independent_requests(spark, tmp_pat
         sorted(tuple(r) for r in summary.collect())
     again = orders.stream_ingest_orders(spark, base, landing, out)
     assert again.count() == 8
+
+
+def test_monthly_totals_match_sql(spark, data_dir):
+    from tests.compare import assert_same_rows
+    root = f"{data_dir}/sf0.01"
+    assert_same_rows(orders.monthly_request_sales(ingest.checked_requests(spark, root)),
+                     ingest.MONTHLY_REQUEST_SALES_SQL, root)
