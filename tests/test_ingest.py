@@ -183,3 +183,22 @@ def test_conflict_candidates_on_odd_item_lists(spark):
     got = {r.seq: sorted(r.c) for r in I._local_checks(df).select(
         "seq", F.col("_candidates").alias("c")).collect()}
     assert got == {1: ["P"], 2: [], 3: [], 4: [], 5: [], 6: ["R"]}
+
+
+def test_failed_attempt_stays_invisible_and_rerun_loads_once(spark, empty_root, tmp_path):
+    store_dir = str(tmp_path / "store")
+    store = OrderStore(spark, empty_root, store_dir)
+    # A load that died after writing some rows and before recording itself.
+    dead = store.begin(1)
+    dead.append("order_headers", spark.createDataFrame(
+        [("ghost", dt.date(2025, 1, 1), None, "s", "c", "x")], SCHEMAS["order_headers"]))
+    assert store.table("order_headers").count() == 0
+    assert store.next_batch() == 1
+    load = _load(spark, empty_root, store_dir, [_request(1, SAMPLE_ITEMS)])
+    assert load.batch == 1
+    fresh = OrderStore(spark, empty_root, store_dir)
+    ids = [r.id for r in fresh.table("order_headers").collect()]
+    assert len(ids) == 1 and ids != ["ghost"]
+    assert fresh.is_loaded(1) and fresh.next_batch() == 2
+    # The same batch number is never loaded twice by a stream retry.
+    assert fresh.table("order_products").count() == 2
