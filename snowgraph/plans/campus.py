@@ -639,3 +639,49 @@ SELECT n.node_id AS book_id, n.book_title, n.copies, COALESCE(b.borrowers, 0) AS
 FROM graph_nodes n LEFT JOIN b ON b.book_id = n.node_id LEFT JOIN h ON h.book_id = n.node_id
 WHERE n.label = 'Book'
 """
+
+
+def exam_pass_rates(spark: SparkSession, root: str, failing_grade: float = 2.0) -> DataFrame:
+    """Per subject name and exam date: graded paths, passes and the pass share.
+
+    Paths are Grade -for_exam-> Exam -exam_in-> Subject over valid edges (a parallel
+    edge is another path).  A grade above ``failing_grade`` passes; null grades are
+    not graded.  Counts are taken per exam node first and then per (name, date).
+    """
+    g = read_graph(spark, root)
+    grades = g.vertices("Grade").select(F.col("node_id").alias("grade"), "grade_value")
+    per_exam = (g.edges("for_exam").select(F.col("src").alias("grade"),
+                                           F.col("dst").alias("exam"))
+                .join(grades, "grade")
+                .groupBy("exam")
+                .agg(F.count("grade_value").alias("graded"),
+                     F.count(F.when(F.col("grade_value") > failing_grade, 1)).alias("passed")))
+    exams = g.vertices("Exam").select(F.col("node_id").alias("exam"), "exam_date")
+    subjects = g.vertices("Subject").select(F.col("node_id").alias("subject"),
+                                            F.col("name").alias("subject_name"))
+    out = (per_exam.join(exams, "exam")
+           .join(g.edges("exam_in").select(F.col("src").alias("exam"),
+                                           F.col("dst").alias("subject")), "exam")
+           .join(subjects, "subject")
+           .groupBy(F.col("subject_name").alias("subject"), "exam_date")
+           .agg(F.sum("graded").cast("long").alias("graded"),
+                F.sum("passed").cast("long").alias("passed")))
+    return out.withColumn("pass_rate", F.when(F.col("graded") > 0,
+                                              F.round(F.col("passed") / F.col("graded"), 6)))
+
+
+EXAM_PASS_RATES_SQL = VALID_EDGES_SQL + """,
+t AS (
+  SELECT s.name AS subject, x.exam_date, COUNT(gr.grade_value) AS graded,
+         COUNT(CASE WHEN gr.grade_value > 2 THEN 1 END) AS passed
+  FROM ve fe
+  JOIN graph_nodes gr ON gr.node_id = fe.src
+  JOIN graph_nodes x ON x.node_id = fe.dst
+  JOIN ve ei ON ei.src = fe.dst AND ei.rel = 'exam_in'
+  JOIN graph_nodes s ON s.node_id = ei.dst
+  WHERE fe.rel = 'for_exam'
+  GROUP BY 1, 2)
+SELECT subject, exam_date, graded, passed,
+       CASE WHEN graded > 0 THEN round(passed / graded, 6) END AS pass_rate
+FROM t
+"""

@@ -27,6 +27,7 @@ CASES = [
     (c.graph_detach_delete, c.GRAPH_DETACH_DELETE_SQL),
     (c.lecturer_workload, c.LECTURER_WORKLOAD_SQL),
     (c.book_demand_vs_copies, c.BOOK_DEMAND_VS_COPIES_SQL),
+    (c.exam_pass_rates, c.EXAM_PASS_RATES_SQL),
 ]
 
 
