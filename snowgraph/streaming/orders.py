@@ -6,6 +6,10 @@ an :class:`OrderStore`, which records the batch last: a batch that is retried af
 stop either finds itself recorded and does nothing, or writes a new attempt that
 replaces the unrecorded one for readers.  Progress lives in the query checkpoint, so a
 restarted query resumes after the last finished batch.
+
+Each job runs with the ``availableNow`` trigger: it processes every file that has
+arrived, in batches of ``files_per_batch`` files, and stops.  Run it on a schedule (or
+again after new files land) with the same ``out_dir`` to continue where it stopped.
 """
 
 from __future__ import annotations
