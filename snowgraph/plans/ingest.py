@@ -485,8 +485,7 @@ class OrderLoad:
                                   F.col("id").alias("parent_id"))
         self.new_dim_rows = (self.new_rows.join(parents, ["parent_kind", "parent_name"], "left")
                              .select("id", "kind", "name", "parent_id", "postal_code"))
-        self.new_product_rows = self._materialise(
-            "new_products", new_products(request_items(self.accepted), self.products))
+        self.new_product_rows = new_products(request_items(self.accepted), self.products)
 
     def _materialise(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result of this attempt once and read it back."""
@@ -513,6 +512,7 @@ class OrderLoad:
             sub_ids.withColumnRenamed("id", "sub_category_id"), ["sub_category", "category"],
             "left").select(surrogate_key(F.lit("product"), F.col("name")).alias("id"), "name",
                            "sub_category_id"))
+        self.products_written = True
 
     def _segment_ids(self) -> DataFrame:
         return self._ids_of("segment", "name", "id")
@@ -543,10 +543,13 @@ class OrderLoad:
                    .join(ship, "ship_mode", "left").join(city, "city", "left"))
         self.writer.append("order_headers", headers.select(
             "id", "order_date", "ship_date", "ship_mode_id", "customer_id", "city_id"))
+        # New products are read back from this attempt's own append when it was made.
+        added = (self.writer.read("shop_products").select("name", "id")
+                 if getattr(self, "products_written", False)
+                 else self.new_product_rows.select(
+                     "name", surrogate_key(F.lit("product"), F.col("name")).alias("id")))
         product_ids = (self.products.groupBy("name").agg(F.min("id").alias("product_id"))
-                       .unionByName(self.new_product_rows
-                                    .select("name", surrogate_key(F.lit("product"), F.col("name"))
-                                            .alias("product_id"))))
+                       .unionByName(added.withColumnRenamed("id", "product_id")))
         lines = (request_items(acc).withColumn("order_id", self._order_key())
                  .join(product_ids.withColumnRenamed("name", "product"), "product", "left"))
         self.writer.append("order_products", lines.select(
