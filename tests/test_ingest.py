@@ -202,3 +202,16 @@ def test_failed_attempt_stays_invisible_and_rerun_loads_once(spark, empty_root,
     assert fresh.is_loaded(1) and fresh.next_batch() == 2
     # The same batch number is never loaded twice by a stream retry.
     assert fresh.table("order_products").count() == 2
+
+
+def test_loaded_lookup_ids_equal_surrogate_keys(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    load = I.load_batch(spark, root, str(tmp_path / "store"),
+                        spark.read.schema(SCHEMAS["order_requests"]).parquet(
+                            f"{root}/order_requests.parquet"), steps=("dimensions",))
+    keys = {(r.kind, r.name): r.id for r in I.surrogate_keys(spark, root).collect()}
+    rows = load.new_rows.select("kind", "name", "category", "id").collect()
+    assert rows
+    for r in rows:
+        name = f"{r.name}|{r.category}" if r.kind == "sub_category" else r.name
+        assert keys[(r.kind, name)] == r.id
