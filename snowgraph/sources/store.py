@@ -120,6 +120,10 @@ class BatchWriter:
         schema = SCHEMAS.get(name, REJECT_SCHEMA)
         return self.store.spark.read.schema(schema).parquet(self.folder(name))
 
+    def read_as(self, name: str, schema: T.StructType) -> DataFrame:
+        """This attempt's rows of ``name`` under ``schema``."""
+        return self.store.spark.read.schema(schema).parquet(self.folder(name))
+
     def commit(self) -> None:
         """Record the load; only now do readers see the batch."""
         spark = self.store.spark

@@ -217,13 +217,15 @@ def stream_ingest_orders(spark: SparkSession, base_root: str, source_dir: str,
 # ---------------------------------------------------------------------------
 
 def stream_customer_counts(spark: SparkSession, base_root: str, source_dir: str,
-                           out_dir: str, files_per_batch: int = 1) -> DataFrame:
+                           out_dir: str, files_per_batch: int = 1,
+                           snapshot_every: int = 20) -> DataFrame:
     """Keep per-customer header counts current while headers arrive.
 
     The count per customer id is Spark streaming state (checkpointed, no watermark,
     so a header of any date still counts).  Each batch publishes the counts it
-    changed; the current view is the newest published count per customer, named
-    from the stored customers and segments.
+    changed; every ``snapshot_every`` batches it also writes the full current counts,
+    so a reader needs only the newest snapshot and the batches after it.  The view is
+    named from the stored customers and segments.
     """
     store = OrderStore(spark, base_root, f"{out_dir}/store").create()
 
@@ -233,6 +235,10 @@ def stream_customer_counts(spark: SparkSession, base_root: str, source_dir: str,
             return
         writer = store.begin(batch)
         writer.append("customer_counts", changed.select("customer_id", "order_count"))
+        if batch % snapshot_every == 0:
+            current = latest_counts(store, writer.read_as("customer_counts", COUNT_SCHEMA),
+                                    batch)
+            writer.append("customer_count_snapshots", current)
         writer.commit()
 
     counts = (header_stream(spark, source_dir, files_per_batch)
@@ -244,18 +250,37 @@ def stream_customer_counts(spark: SparkSession, base_root: str, source_dir: str,
     return current_customer_counts(store, base_root)
 
 
-def current_customer_counts(store: OrderStore, base_root: str) -> DataFrame:
-    """The newest published count of every customer, with name and segment."""
-    spark = store.spark
+def latest_counts(store: OrderStore, pending: DataFrame | None = None,
+                  pending_batch: int | None = None) -> DataFrame:
+    """(customer_id, order_count): the newest count of every customer.
+
+    Reads the newest recorded snapshot and the counts published after it (both by
+    partition filters on the batch number), plus ``pending`` rows of a batch that is
+    being written.
+    """
+    snapshots = store.added("customer_count_snapshots", COUNT_SCHEMA)
+    last = snapshots.agg(F.max("batch").alias("b")).first().b
     published = store.added("customer_counts", COUNT_SCHEMA)
+    if last is not None:
+        published = (published.where(F.col("batch") > last)
+                     .unionByName(snapshots.where(F.col("batch") == last)))
+    published = published.select("customer_id", "order_count", "batch")
+    if pending is not None:
+        published = published.unionByName(
+            pending.select("customer_id", "order_count", F.lit(pending_batch).alias("batch")))
     newest = Window.partitionBy("customer_id").orderBy(F.col("batch").desc())
-    latest = (published.withColumn("_r", F.row_number().over(newest)).where("_r = 1")
-              .select("customer_id", "order_count"))
+    return (published.withColumn("_r", F.row_number().over(newest)).where("_r = 1")
+            .select("customer_id", "order_count"))
+
+
+def current_customer_counts(store: OrderStore, base_root: str) -> DataFrame:
+    """The newest count of every customer, with name and segment."""
+    spark = store.spark
     customers = read_table(spark, base_root, "shop_customers")
     dims = read_table(spark, base_root, "dim_names")
     names = (customers.select(F.col("id").alias("customer_id"),
                               F.col("name").alias("customer_name"), "segment_id")
              .join(dims.select(F.col("id").alias("segment_id"), F.col("name").alias("segment")),
                    "segment_id"))
-    return latest.join(names, "customer_id").select("customer_id", "customer_name", "segment",
-                                                    F.col("order_count").cast("long"))
+    return latest_counts(store).join(names, "customer_id").select(
+        "customer_id", "customer_name", "segment", F.col("order_count").cast("long"))

@@ -99,3 +99,19 @@ def test_monthly_totals_match_sql(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     assert_same_rows(orders.monthly_request_sales(ingest.checked_requests(spark, root)),
                      ingest.MONTHLY_REQUEST_SALES_SQL, root)
+
+
+def test_customer_count_snapshots_keep_the_view_exact(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    headers = read_table(spark, root, "order_headers")
+    parts = headers.randomSplit([0.3, 0.3, 0.4], seed=5)
+    want = sorted(tuple(r) for r in customers_with_orders(spark, root).collect())
+    parts[0].coalesce(1).write.parquet(f"{landing}/p0")
+    parts[1].coalesce(1).write.parquet(f"{landing}/p1")
+    orders.stream_customer_counts(spark, root, landing, out, snapshot_every=2)
+    parts[2].coalesce(1).write.parquet(f"{landing}/p2")
+    final = orders.stream_customer_counts(spark, root, landing, out, snapshot_every=2)
+    assert sorted(tuple(r) for r in final.collect()) == want
+    snaps = spark.read.parquet(f"{out}/store/tables/customer_count_snapshots")
+    assert snaps.select("batch").distinct().count() == 1
