@@ -11,8 +11,8 @@ WINDOW = 3
 REMOVED = "lines_removed"
 
 
-def _lines(text: str) -> Column:
-    return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -30,7 +30,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     id_ = F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1))
     text_hash = F.xxhash64(F.col(text))
-    line_hashes = F.transform(_lines(text), lambda line: F.when(F.trim(line) == "", F.lit(0))
+    line_hashes = F.transform(_lines(F.col(text)), lambda line: F.when(F.trim(line) == "", F.lit(0))
                               .otherwise(F.xxhash64(line)))
     # Binding the hashes as a lambda variable computes them once per document.
     windows = F.transform(F.array(line_hashes), lambda h: F.transform(
@@ -60,13 +60,14 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.sequence(F.lit(0), F.size(at)),
         lambda i: F.slice(lines, starts(at, i) + 1, F.greatest(
             F.lit(0), F.coalesce(F.get(at, i), F.size(lines)) - starts(at, i)))))
-    kept = F.transform(F.array(F.struct("lines", F.col("at_").alias("at"))),
+    kept = F.transform(F.array(F.struct(_lines(F.col("doc")[text]).alias("lines"),
+                                        F.col("at_").alias("at"))),
                        lambda d: F.struct(F.size(d["lines"]).alias("n"),
                                           keep(d["lines"], d["at"]).alias("kept")))[0]
     # The documents travel as one struct, so that no column name can clash.
-    out = (docs.select(F.struct("*").alias("doc"), id_.alias("id_"), text_hash.alias("text_"),
-                       _lines(text).alias("lines"))
-           .join(later, ["id_", "text_"], "left")
+    # Covered lines grow with the corpus, so they are never broadcast.
+    out = (docs.select(F.struct("*").alias("doc"), id_.alias("id_"), text_hash.alias("text_"))
+           .join(later.hint("merge"), ["id_", "text_"], "left")
            .select("doc", "at_", F.when(F.col("at_").isNotNull(), kept).alias("kept")))
     new_text = F.when(F.col("at_").isNull(), F.col("doc")[text]).otherwise(
         F.array_join(F.col("kept.kept"), "\n"))
