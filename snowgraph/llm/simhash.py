@@ -110,6 +110,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        marked.fingerprint == F.col("f")).select("key", "fingerprint", "component")
 
 
+def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate class: that with the least key.
+
+    Rows with a null key stay, as nothing tells them apart.  Rows that repeat the least key
+    all stay.
+    """
+    found = near_duplicates(docs, key, text)
+    gone = found.where("key <> component").select(F.col("key").alias("gone_")).distinct()
+    # The copies to drop grow with the corpus, so they are never broadcast.
+    return docs.join(gone.hint("merge"), F.col(key) == F.col("gone_"), "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(read_table(spark, root, "documents")).select(
