@@ -3,18 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snowgraph.llm import line_dedup
+from snowgraph.llm import bpe, decontamination, line_dedup, quality, simhash
 from snowgraph.llm.common import read_table, save
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop junk and abusive documents."""
+    return quality.keep_good(docs).select(docs.columns)
+
+
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of lines that occurred earlier in the corpus."""
-    return line_dedup.remove_repeated_lines(docs).drop(line_dedup.REMOVED)
+    size = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return line_dedup.remove_repeated_lines(docs).withColumn("n_chars", size).select(docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each class of near duplicates."""
+    return simhash.keep_first(docs)
+
+
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark under ``root``."""
+    return decontamination.remove_leaks(docs, read_table(spark, root, "benchmark"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Replace each text by its token ids and their number."""
+    return bpe.encode(docs).selectExpr("*", "length(ids) div 4 as n_tokens")
 
 
 STAGES = [
+    ("quality classifier", keep_good_documents),
     ("line dedup", remove_repeated_lines),
+    ("simhash near-dedup", keep_one_of_near_duplicates),
+    ("benchmark decontamination", remove_benchmark_leaks),
+    ("token encoding", encode),
 ]
 
 
