@@ -7,23 +7,23 @@ hashed words, which then judges documents on which the heuristics are silent.
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections import Counter
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowgraph.llm.common import read_table, save
+from snowgraph.llm.common import read_table
 
 # The linear scorer is fitted on about this many documents; votes are counted over all.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 FEATURES = 1 << 17
 THRESHOLD = 0.5
+TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+|[\d_]+")
 # Shares of votes '0' and '1' expected on sound and on faulty documents, each times its
 # weight against the votes counted: heuristics seldom accuse a sound document.
 USUAL = ((4.999, 0.001), (0.07, 0.03))
@@ -100,63 +100,79 @@ def estimate(counts: dict[str, int], usual: tuple = USUAL, rounds: int = 200) ->
     return dict(zip(counts, p.tolist())), np.stack([rates[0][:, 0], rates[1][:, 1]], axis=1)
 
 
-def _votes(text: str, votes: Callable[[str], str]) -> Column:
-    @F.pandas_udf("string")
-    def vote(texts: pd.Series) -> pd.Series:
-        return texts.map(votes)
+def features(text: str, votes: list[str]) -> list[int]:
+    """Hashed buckets of the votes and of the distinct words and runs of other characters."""
+    marks = [f"{fault}:{i}:{vote}" for fault, given in enumerate(votes)
+             for i, vote in enumerate(given) if vote != "-"]
+    words = set(TOKEN.findall(text.lower()))
+    return [zlib.crc32(w.encode()) % FEATURES for w in (*marks, *words)]
 
-    return vote(text)
 
+def fit(rows: list[np.ndarray], chance: np.ndarray, rounds: int = 250) -> np.ndarray:
+    """Weights of a logistic scorer, by accelerated gradient steps over all ``rows``.
 
-def _words(text: Column) -> Column:
-    """Words in lower case, runs of other characters, and each heuristic's vote."""
-    votes = [F.transform(F.split(k, ""), lambda vote, i: F.concat(F.lit(f"{k}:"), i.cast("string"),
-                                                                  F.lit(":"), vote)) for k in FAULTS]
-    return F.concat(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+|[^\p{L}\p{M}\s]+"),
-                                         F.lit(0)), *votes)
+    ``rows`` hold the buckets of each document and ``chance`` its probability of a fault.
+    The last weight is the bias.
+    """
+    sizes = np.fromiter(map(len, rows), int, len(rows))
+    row, column = np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows)
+    value = np.repeat(1 / np.sqrt(sizes), sizes)
+    weights = ahead = np.zeros(FEATURES + 1)
+    for step in range(rounds):
+        z = np.bincount(row, value * ahead[column], len(rows)) + ahead[-1]
+        off = chance - 1 / (1 + np.exp(-np.clip(z, -50, 50)))
+        slope = np.append(np.bincount(column, value * off[row], FEATURES), off.sum()) / len(rows)
+        before, weights = weights, ahead + 2 * (slope - 1e-6 * ahead)
+        ahead = weights + step / (step + 3) * (weights - before)
+    return weights
 
 
 def score(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
     """``docs`` with the columns ``junk`` and ``abuse``: the probability of each fault.
 
     Votes are counted over all documents.  The scorer is fitted on a random sample of
-    about ``training_rows`` of them.  Null and empty texts count as texts without votes.
+    about ``training_rows`` of them.  Null and empty texts count as texts without words.
     Repeated rows count as often as they occur; an empty table stays empty.  Older columns
     named like the new ones are replaced.
     """
-    kept = [c for c in docs.columns if c not in FAULTS]
-    votes = {k: _votes("text", f) for k, f in FAULTS.items()}
-    named = docs.select(F.struct(*(f"`{c}`" for c in kept)).alias("doc"),
-                        F.coalesce(text, F.lit("")).alias("text")).withColumns(votes)
-    patterns = named.groupBy(*FAULTS).count().collect()
-    total = sum(r["count"] for r in patterns)
-    if not total:
-        return docs.select(*(f"`{c}`" for c in kept), *(F.lit(0.0).alias(k) for k in FAULTS))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in FAULTS]
 
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    hashed = lambda rows: hashing.transform(rows.withColumn("words", _words(F.col("text")))).drop(
-        "words", "text")
-    share = min(1.0, training_rows / total)
-    sample = save(hashed(named.drop("doc").sample(share, seed=1)), "quality_sample")
+    @F.pandas_udf("array<string>")
+    def vote(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [votes(t or "") for votes in FAULTS.values()])
+
+    @F.pandas_udf("array<int>")
+    def buckets(texts: pd.Series, votes: pd.Series) -> pd.Series:
+        return pd.Series([features(t or "", v) for t, v in zip(texts, votes)])
 
-    scored = hashed(named)
-    for fault in FAULTS:
-        counts: dict[str, int] = {}
+    patterns = docs.select(vote(text).alias("votes")).groupBy("votes").count().collect()
+    total = sum(r["count"] for r in patterns)
+    if not total:
+        return docs.select(*kept, *(F.lit(0.0).alias(k) for k in FAULTS))
+    sample = (docs.select(text).sample(min(1.0, training_rows / total), seed=1)
+              .withColumn("votes", vote(text)).select("votes", buckets(text, "votes").alias("b"))
+              .toPandas())
+
+    weights = []
+    for i, _ in enumerate(FAULTS):
+        counts: Counter[str] = Counter()
         for r in patterns:
-            counts[r[fault]] = counts.get(r[fault], 0) + r["count"]
+            counts[r["votes"][i]] += r["count"]
         chance = estimate(counts)[0]
-        # A probability becomes two weighted rows, one for each label.
-        p = reduce(lambda rest, item: F.when(F.col(fault) == item[0], item[1]).otherwise(rest),
-                   chance.items(), F.lit(0.0))
-        rows = sample.select("features", F.inline(F.array(
-            F.struct(F.lit(1.0).alias("label"), p.alias("weight")),
-            F.struct(F.lit(0.0).alias("label"), (1 - p).alias("weight")))))
-        model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=60,
-                                   standardization=False,
-                                   probabilityCol=f"{fault}_p", rawPredictionCol="",
-                                   predictionCol="").fit(rows)
-        scored = model.transform(scored)
-    return scored.select("doc.*", *(vector_to_array(f"{k}_p")[1].alias(k) for k in FAULTS))
+        weights.append(fit(list(sample["b"]), np.array([chance[v[i]] for v in sample["votes"]]))
+                       if len(sample) else np.zeros(FEATURES + 1))
+    shared = docs.sparkSession.sparkContext.broadcast(np.array(weights))
+
+    @F.pandas_udf("array<double>")
+    def judge(texts: pd.Series) -> pd.Series:
+        def one(t: str | None) -> np.ndarray:
+            found = features(t or "", [votes(t or "") for votes in FAULTS.values()])
+            z = shared.value[:, found].sum(axis=1) / np.sqrt(len(found)) + shared.value[:, -1]
+            return 1 / (1 + np.exp(-z))
+        return texts.map(one)
+
+    return (docs.select(*kept, judge(text).alias("judged_"))
+            .withColumns({k: F.col("judged_")[i] for i, k in enumerate(FAULTS)}).drop("judged_"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
