@@ -276,7 +276,7 @@ def approx_lecturer_reach(spark: SparkSession, root: str, lg_config_k: int = 14)
 
 
 def approx_book_borrowers(spark: SparkSession, root: str,
-                          relative_error: float = 0.01) -> DataFrame:
+                          lg_buckets: int = 14) -> DataFrame:
     """Estimated distinct borrowers per borrowed book (HyperLogLog++).
 
     Partial sketches are merged after the shuffle, so a book borrowed by a large share
@@ -284,7 +284,7 @@ def approx_book_borrowers(spark: SparkSession, root: str,
     """
     g = read_graph(spark, root)
     return (g.edges("borrowed").groupBy(F.col("dst").alias("book_id"))
-            .agg(F.approx_count_distinct("src", relative_error).alias("borrowers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("src", lg_buckets)).alias("borrowers")))
 
 
 EXACT_BOOK_BORROWERS_SQL = VALID_EDGES_SQL + """

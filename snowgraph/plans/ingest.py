@@ -629,7 +629,7 @@ def resolve_geography(spark: SparkSession, root: str, out_dir: str | None = None
 
 def resolve_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Customers the load creates (customer_id null where the load generates one)."""
-    load = _fresh_load(spark, root, out_dir, ("customers",))
+    load = _fresh_load(spark, root, out_dir, ("dimensions", "customers"))
     return new_customers(load.accepted, load.customers)
 
 

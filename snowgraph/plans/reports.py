@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,7 +291,12 @@ def customer_counts(headers: DataFrame, customers: DataFrame, dim_names: DataFra
     Headers are counted per customer before any join; the partial aggregation keeps a
     very large account from landing on one task.
     """
-    counts = headers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count"))
+    return name_counts(headers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count")),
+                       customers, dim_names)
+
+
+def name_counts(counts: DataFrame, customers: DataFrame, dim_names: DataFrame) -> DataFrame:
+    """(customer_id, order_count) with each customer's present name and segment."""
     named = customers.select(F.col("id").alias("customer_id"),
                              F.col("name").alias("customer_name"), "segment_id")
     segments = dim_names.select(F.col("id").alias("segment_id"), F.col("name").alias("segment"))
@@ -316,33 +322,58 @@ GROUP BY c.id, c.name, s.name
 """
 
 
-def fold_customer_counts(view: DataFrame, new_headers: DataFrame, customers: DataFrame,
-                         dim_names: DataFrame) -> DataFrame:
-    """The stored view with ``new_headers`` folded in, without recounting old headers."""
-    delta = customer_counts(new_headers, customers, dim_names)
-    return (view.unionByName(delta)
-                .groupBy("customer_id", "customer_name", "segment")
-                .agg(F.sum("order_count").cast("long").alias("order_count")))
+COUNT_VIEW = "id string, order_count long, version int, kind string"
+
+
+def _count_view(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(COUNT_VIEW).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], COUNT_VIEW)
+
+
+def fold_headers(headers: DataFrame, path: str) -> DataFrame:
+    """Fold headers that the view at ``path`` has not counted yet; returns its counts.
+
+    Each version of the view holds the ids of the headers it added and the new count of
+    every customer, written by one job, so that a failed run leaves nothing behind.
+    Without new headers nothing is written.
+    """
+    spark = headers.sparkSession
+    stored = _count_view(spark, path)
+    version = stored.agg(F.max("version")).first()[0] or 0
+    counts = lambda rows, no: rows.where((F.col("version") == no) & (F.col("kind") == "customer"))
+    new = headers.select("id", "customer_id").join(
+        stored.where("kind = 'header'").select("id"), "id", "left_anti")
+    if not new.isEmpty():
+        added = new.groupBy(F.col("customer_id").alias("id")).agg(F.count("*").alias("order_count"))
+        total = (counts(stored, version).select("id", "order_count").union(added)
+                 .groupBy("id").agg(F.sum("order_count").alias("order_count")))
+        (total.withColumn("kind", F.lit("customer"))
+         .unionByName(new.select("id", F.lit(None).cast("long").alias("order_count"),
+                                 F.lit("header").alias("kind")))
+         .withColumn("version", F.lit(version + 1))
+         .write.mode("append").partitionBy("version", "kind").parquet(path))
+        version += 1
+    return counts(_count_view(spark, path), version).select(
+        F.col("id").alias("customer_id"), "order_count")
 
 
 def refresh_customer_counts(spark: SparkSession, root: str,
                             cutoff="2026-01-01", out_dir: str | None = None) -> DataFrame:
-    """Store the customer view over headers before ``cutoff``, then fold in the rest.
+    """Keep the stored customer counts current: only headers not yet counted are read in.
 
-    The view is written as version 1; the refreshed counts become version 2 in a new
-    folder, so a reader of version 1 is never disturbed.  The result equals
-    :func:`customers_with_orders` over all headers.
+    A new view first counts the headers before ``cutoff`` and then folds in the rest.  A
+    refresh without new headers changes nothing.  Counts are kept by customer id and named
+    on reading, so a renamed customer keeps one row.
     """
     t = OrderTables.read(spark, root)
     out = out_dir or new_output_dir(spark, "customer_counts")
-    limit = F.lit(_as_date(cutoff))
-    before = t.order_headers.where(F.col("order_date") < limit)
-    after = t.order_headers.where(~F.coalesce(F.col("order_date") < limit, F.lit(False)))
-    customer_counts(before, t.shop_customers, t.dim_names).write.parquet(f"{out}/version=1")
-    view = spark.read.parquet(f"{out}/version=1")
-    fold_customer_counts(view, after, t.shop_customers, t.dim_names) \
-        .write.parquet(f"{out}/version=2")
-    return spark.read.parquet(f"{out}/version=2")
+    if _count_view(spark, out).isEmpty():
+        fold_headers(t.order_headers.where(F.col("order_date") < F.lit(_as_date(cutoff))), out)
+    return name_counts(fold_headers(t.order_headers, out), t.shop_customers, t.dim_names)
 
 
 # ---------------------------------------------------------------------------
@@ -549,12 +580,13 @@ GROUP BY d.name
 
 
 def approx_monthly_active_customers(spark: SparkSession, root: str,
-                                    relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct customers ordering in each calendar month (HyperLogLog++)."""
+                                    lg_buckets: int = 14) -> DataFrame:
+    """Estimated distinct customers ordering in each calendar month (HyperLogLog sketch)."""
     t = OrderTables.read(spark, root)
     return (t.order_headers.where(F.col("customer_id").isNotNull())
             .groupBy(F.trunc("order_date", "month").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", relative_error).alias("customers")))
+            .agg(F.hll_sketch_estimate(
+                F.hll_sketch_agg("customer_id", lg_buckets)).alias("customers")))
 
 
 # ---------------------------------------------------------------------------

@@ -36,6 +36,8 @@ class OrderStore:
         self.base_root = base_root
         self.store_dir = store_dir.rstrip("/")
         self._recorded: dict[int, str] | None = None
+        # Set by a stream, so that its attempts carry its id.
+        self.owner = ""
 
     def create(self) -> "OrderStore":
         """Nothing to create up front: a table or load log that no load has written yet
@@ -56,7 +58,8 @@ class OrderStore:
     def loads(self) -> DataFrame:
         """(batch, attempt) of every recorded load; the first attempt wins a batch."""
         log = self._read(_LOAD_SCHEMA, f"{self.store_dir}/loads")
-        return log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        first = F.min(F.struct("loaded_at", "attempt"))
+        return log.groupBy("batch").agg(first["attempt"].alias("attempt"))
 
     def recorded(self) -> dict[int, str]:
         """batch -> attempt of the recorded loads, read once until the next commit.
@@ -91,7 +94,7 @@ class OrderStore:
         return base.unionByName(self.added(name).drop("batch", "attempt"))
 
     def begin(self, batch: int) -> "BatchWriter":
-        return BatchWriter(self, batch, uuid.uuid4().hex)
+        return BatchWriter(self, batch, f"{self.owner}{uuid.uuid4().hex}")
 
 
 # Rejected requests keep their key, their id if any and every rule they break.

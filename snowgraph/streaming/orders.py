@@ -54,6 +54,23 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def new_batch(store: OrderStore, epoch_id: int) -> int | None:
+    """The store batch of a micro-batch, or None if the same stream has recorded it.
+
+    Micro-batches are numbered anew when a checkpoint is replaced.  The stream's id stays
+    with its checkpoint, so a batch recorded under another id is other data; the stream
+    then fails rather than skip its own.
+    """
+    store.owner = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") + "_"
+    recorded = store.recorded().get(epoch_id + 1)
+    if recorded is None:
+        return epoch_id + 1
+    if recorded.startswith(store.owner):
+        return None
+    raise RuntimeError(f"{store.store_dir} holds batches of another stream or load: restore the "
+                       "checkpoint that belongs to it, or use a new output folder")
+
+
 # ---------------------------------------------------------------------------
 # Quarantine: validate requests as they arrive.
 # ---------------------------------------------------------------------------
@@ -83,8 +100,8 @@ def stream_request_quarantine(spark: SparkSession, base_root: str, source_dir: s
     store = OrderStore(spark, base_root, f"{out_dir}/store").create()
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        batch = epoch_id + 1
-        if store.is_loaded(batch):
+        batch = new_batch(store, epoch_id)
+        if batch is None:
             return
         writer = store.begin(batch)
         checked = _check_batch(store, base_root, batch_df)
@@ -133,8 +150,8 @@ def stream_monthly_request_sales(spark: SparkSession, base_root: str, source_dir
                                   T.StructField("priced", T.LongType())])
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        batch = epoch_id + 1
-        if store.is_loaded(batch):
+        batch = new_batch(store, epoch_id)
+        if batch is None:
             return
         writer = store.begin(batch)
         checked = _check_batch(store, base_root, batch_df)
@@ -193,8 +210,8 @@ def stream_ingest_orders(spark: SparkSession, base_root: str, source_dir: str,
     store = OrderStore(spark, base_root, f"{out_dir}/store").create()
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        batch = epoch_id + 1
-        if store.is_loaded(batch):
+        batch = new_batch(store, epoch_id)
+        if batch is None:
             return
         ingest.OrderLoad(store, batch_df, batch, as_one_load=True).run()
 
@@ -230,8 +247,8 @@ def stream_customer_counts(spark: SparkSession, base_root: str, source_dir: str,
     store = OrderStore(spark, base_root, f"{out_dir}/store").create()
 
     def publish(changed: DataFrame, epoch_id: int) -> None:
-        batch = epoch_id + 1
-        if store.is_loaded(batch):
+        batch = new_batch(store, epoch_id)
+        if batch is None:
             return
         writer = store.begin(batch)
         writer.append("customer_counts", changed.select("customer_id", "order_count"))

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from snowgraph.plans import ingest as I
-from snowgraph.plans import reports
 from snowgraph.sources.store import OrderStore
 from snowgraph.sources.tables import SCHEMAS, create_tables
 from tests.compare import assert_same_rows
@@ -53,16 +52,17 @@ def _item(cat, sub, product, qty=1, disc=0.0, sales=100.0, profit=10.0, ship=5.0
     return (cat, sub, product, qty, disc, sales, profit, ship)
 
 
-# Made-up requests for the test: a two-item order into empty tables.
-SAMPLE_ITEMS = [_item("Furniture", "Table", "Dining table", 1, 10.0, 1000.0, 150.0, 20.0),
-                _item("Technology", "Headphones", "XM4", 1, 0.0, 1200.0, 600.0, 10.0)]
+# Made-up for the test: one item twice, one item without a profit.
+SAMPLE_ITEMS = [_item("Garden", "Rakes", "Leaf rake", 4, 5.0, 48.0, 7.5, 3.5),
+                _item("Garden", "Rakes", "Leaf rake", 4, 5.0, 48.0, 7.5, 3.5),
+                _item("Kitchen", "Kettles", "Whistling kettle", 2, None, 61.5, None, 4.0)]
 
 
-def _request(seq, items, order_id=None, customer_id=None, name="Inpost", segment="Corporate",
-             city="Warsaw", state="Mazowieckie", postal="02-642"):
-    return (seq, order_id, dt.date(2025, 10, 12), dt.date(2025, 11, 18), "First Class",
-            customer_id, name, segment, "Europe", "Poland", state, city, postal, items,
-            dt.datetime(2025, 10, 12, 12, 0, seq))
+def _request(seq, items, order_id=None, customer_id=None, name="Ada Quill", segment="Home Office",
+             city="Tarn Hollow", state="Eastmark", postal=None):
+    return (seq, order_id, dt.date(2024, 2, 29), None, "Canal Boat",
+            customer_id, name, segment, "North", "Valdoria", state, city, postal, items,
+            dt.datetime(2024, 3, 1, 8, 30, seq))
 
 
 @pytest.fixture()
@@ -82,14 +82,14 @@ def test_sample_order_into_empty_tables(spark, empty_root, tmp_path):
     load = _load(spark, empty_root, store_dir, [_request(1, SAMPLE_ITEMS)])
     summary = spark.read.parquet(load.writer.folder("load_summaries")).collect()
     assert [(r.order_date, r.customer_name, r.city, r.total_sales, r.total_profit)
-            for r in summary] == [(dt.date(2025, 10, 12), "Inpost", "Warsaw", 2200.0, 750.0)]
+            for r in summary] == [(dt.date(2024, 2, 29), "Ada Quill", "Tarn Hollow", 157.5, 15.0)]
     store = OrderStore(spark, empty_root, store_dir)
     dims = {(r.kind, r.name) for r in store.table("dim_names").collect()}
     assert {k for k, _ in dims} == {"market", "country", "state", "city", "segment",
                                     "ship_mode", "category", "sub_category"}
     assert sum(1 for k, _ in dims if k == "category") == 2
     assert store.table("shop_products").count() == 2
-    assert store.table("order_products").count() == 2
+    assert store.table("order_products").count() == 3
     assert store.table("order_headers").count() == 1
     assert store.table("shop_customers").count() == 1
 
@@ -116,7 +116,7 @@ def test_loading_twice_and_rejections(spark, empty_root, tmp_path):
     # Each accepted request without a customer id creates its own customer.
     assert store.table("shop_customers").count() == 3
     names = [r.name for r in store.table("shop_products").collect()]
-    assert sorted(names) == ["Dining table", "Ok", "XM4"]
+    assert sorted(names) == ["Leaf rake", "Ok", "Whistling kettle"]
     lines = store.table("order_products").where(
         F.col("product_id") == store.table("shop_products").where("name = 'Ok'")
         .first().id).collect()
@@ -129,11 +129,11 @@ def test_known_customer_and_reused_places(spark, empty_root, tmp_path):
     store_dir = str(tmp_path / "store")
     _load(spark, empty_root, store_dir, [_request(1, SAMPLE_ITEMS, customer_id="c-1")])
     _load(spark, empty_root, store_dir, [
-        _request(2, [_item("Furniture", "Chairs", "Dining table")], customer_id="c-1",
-                 name="Other", segment="Consumer", state="Pomorskie")])
+        _request(2, [_item("Furniture", "Chairs", "Leaf rake")], customer_id="c-1",
+                 name="Other", segment="Consumer", state="Westmark")])
     store = OrderStore(spark, empty_root, store_dir)
     customers = store.table("shop_customers").collect()
-    assert [(c.id, c.name) for c in customers] == [("c-1", "Inpost")]
+    assert [(c.id, c.name) for c in customers] == [("c-1", "Ada Quill")]
     dims = store.table("dim_names")
     assert dims.where("kind = 'segment'").count() == 2
     assert dims.where("kind = 'city'").count() == 1
@@ -155,7 +155,6 @@ def test_rerun_of_whole_feed_rejects_ids_and_reloads_the_rest(spark, data_dir, t
     store = OrderStore(spark, root, store_dir)
     ids = store.table("order_headers").groupBy("id").count().where("count > 1").count()
     assert ids == 0
-    _ = reports
 
 
 def test_create_tables_is_idempotent(spark, tmp_path):

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from snowgraph.plans import reports
+from snowgraph.sources.tables import OrderTables
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -73,3 +74,13 @@ def test_monthly_active_customers_close_to_exact(spark, data_dir):
     assert approx.keys() == exact.keys()
     for month, n in exact.items():
         assert abs(approx[month] - n) <= 0.05 * n + 1
+
+
+def test_refresh_folds_only_new_headers(spark, data_dir, tmp_path):
+    tables = OrderTables.read(spark, f"{data_dir}/sf0.001")
+    path, headers = str(tmp_path / "view"), tables.order_headers
+    reports.fold_headers(headers.where("order_date < '2024-01-01'"), path)
+    for _ in range(2):  # the second run finds nothing new
+        counts = {r.customer_id: r.order_count for r in reports.fold_headers(headers, path).collect()}
+        assert counts == {r.customer_id: r["count"] for r in headers.groupBy("customer_id").count().collect()}
+        assert spark.read.parquet(path).agg({"version": "max"}).first()[0] == 2

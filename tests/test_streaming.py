@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from snowgraph.plans import ingest
 from snowgraph.plans.reports import customers_with_orders
+from snowgraph.sources.store import OrderStore
 from snowgraph.sources.tables import SCHEMAS, create_tables, read_table
 from snowgraph.streaming import orders
 
@@ -77,10 +79,10 @@ def test_ingest_stream_matches_one_batch_for_independent_requests(spark, tmp_pat
     base = str(tmp_path / "base")
     create_tables(spark, base)
     # Made-up requests for the test.
-    items = [("Furniture", "Table", "Dining table", 1, 10.0, 1000.0, 150.0, 20.0)]
-    rows = [(s, f"o-{s}" if s % 2 else None, dt.date(2025, 10, s), None, "First Class",
-             None, f"Name {s}", "Corporate", "Europe", "Poland", "Mazowieckie", "Warsaw",
-             None, items * (s % 3 + 1), dt.datetime(2025, 10, 12, 12, 0, s))
+    items = [("Garden", "Rakes", "Leaf rake", 4, None, 48.0, None, 3.5)]
+    rows = [(s, f"o-{s}" if s % 2 else None, dt.date(2024, 2, s), None, "Canal Boat",
+             None, f"Name {s}", "Home Office", "North", "Valdoria", "Eastmark", "Tarn Hollow",
+             None, items * (s % 3 + 1), dt.datetime(2024, 3, 1, 8, 30, s))
             for s in range(1, 9)]
     df = spark.createDataFrame(rows, SCHEMAS["order_requests"])
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
@@ -115,3 +117,25 @@ def test_customer_count_snapshots_keep_the_view_exact(spark, data_dir, tmp_path)
     assert sorted(tuple(r) for r in final.collect()) == want
     snaps = spark.read.parquet(f"{out}/store/tables/customer_count_snapshots")
     assert snaps.select("batch").distinct().count() == 1
+
+
+def test_new_checkpoint_on_a_used_store_fails_loudly(spark, tmp_path):
+    base, store = str(tmp_path / "base"), OrderStore(spark, str(tmp_path), str(tmp_path / "out/store"))
+    create_tables(spark, base)
+    # An earlier stream, whose checkpoint is gone, has recorded the first batch.
+    store.owner = "other_"
+    store.begin(1).commit()
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([], SCHEMAS["order_requests"]).union(
+        spark.createDataFrame([tuple([1] + [None] * 13 + [dt.datetime(2024, 3, 1)])],
+                              SCHEMAS["order_requests"])).write.parquet(landing)
+    with pytest.raises(Exception, match="another stream"):
+        orders.stream_request_quarantine(spark, base, landing, str(tmp_path / "out"))
+
+
+def test_first_recorded_attempt_wins(spark, tmp_path):
+    store = OrderStore(spark, str(tmp_path), str(tmp_path / "store"))
+    for owner in ("b_", "a_"):
+        store.owner = owner
+        store.begin(1).commit()
+    assert store.recorded()[1].startswith("b_")
