@@ -10,8 +10,8 @@ from snowgraph.llm.common import read_table, save
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop junk and abusive documents."""
-    return quality.keep_good(docs).select(docs.columns)
+    """Drop junk and abusive documents, as learnt also from the labels under ``root``."""
+    return quality.keep_good(docs, quality.read_labels(spark, root)).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

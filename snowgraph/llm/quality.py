@@ -1,8 +1,9 @@
-"""Quality classifier trained without labels.
+"""Quality classifier trained on the votes of heuristics and, where there are any, labels.
 
 Overlapping heuristics vote on every document.  Expectation maximisation estimates how far
 each heuristic can be trusted, and the resulting probabilities train a linear scorer over
-hashed words, which then judges documents on which the heuristics are silent.
+hashed words, which then judges documents on which the heuristics are silent.  Known labels
+correct these probabilities, so that the scorer learns faults that no heuristic knows.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from snowgraph.llm.common import read_table
 
 # The linear scorer is fitted on about this many documents; votes are counted over all.
 TRAINING_ROWS = 10_000
+# A label counts this much, and the heuristics' probability the rest.
+LABEL_WEIGHT = 0.9
+# Lengths of word beginnings that are features where several words of a text share them.
+BEGINNINGS = (5, 7)
 FEATURES = 1 << 17
 THRESHOLD = 0.5
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+|[\d_]+")
@@ -101,22 +106,32 @@ def estimate(counts: dict[str, int], usual: tuple = USUAL, rounds: int = 200) ->
 
 
 def features(text: str, votes: list[str]) -> list[int]:
-    """Hashed buckets of the votes and of the distinct words and runs of other characters."""
+    """Hashed buckets of the votes, of the distinct words and runs of other characters, and
+    of the beginnings that several of the words share."""
     marks = [f"{fault}:{i}:{vote}" for fault, given in enumerate(votes)
              for i, vote in enumerate(given) if vote != "-"]
     words = set(TOKEN.findall(text.lower()))
-    return [zlib.crc32(w.encode()) % FEATURES for w in (*marks, *words)]
+    for size in BEGINNINGS:
+        shared = Counter([w[:size] for w in words if len(w) > size])
+        marks += [f"{start}:" for start, n in shared.items() if n > 1]
+    return list({zlib.crc32(w.encode()) % FEATURES for w in (*marks, *words)})
 
 
 def fit(rows: list[np.ndarray], chance: np.ndarray, rounds: int = 250) -> np.ndarray:
     """Weights of a logistic scorer, by accelerated gradient steps over all ``rows``.
 
     ``rows`` hold the buckets of each document and ``chance`` its probability of a fault.
-    The last weight is the bias.
+    A bucket's value is the log-ratio of its frequencies in faulty and sound documents, and
+    the values of a document are scaled to length one.  Returns, for each bucket and last
+    for the bias, its weight times its value and its squared value.
     """
     sizes = np.fromiter(map(len, rows), int, len(rows))
     row, column = np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows)
-    value = np.repeat(1 / np.sqrt(sizes), sizes)
+    faulty = np.bincount(column, chance[row], FEATURES)
+    sound = np.bincount(column, minlength=FEATURES) - faulty
+    ratio = np.log((faulty + 1) / (chance.sum() + 2) / (sound + 1) * ((1 - chance).sum() + 2))
+    value = np.abs(ratio)[column]
+    value /= np.sqrt(np.bincount(row, value ** 2, len(rows)) + 1e-9)[row]
     weights = ahead = np.zeros(FEATURES + 1)
     for step in range(rounds):
         z = np.bincount(row, value * ahead[column], len(rows)) + ahead[-1]
@@ -124,16 +139,21 @@ def fit(rows: list[np.ndarray], chance: np.ndarray, rounds: int = 250) -> np.nda
         slope = np.append(np.bincount(column, value * off[row], FEATURES), off.sum()) / len(rows)
         before, weights = weights, ahead + 2 * (slope - 1e-6 * ahead)
         ahead = weights + step / (step + 3) * (weights - before)
-    return weights
+    return np.stack([weights * np.append(np.abs(ratio), 1), np.append(ratio ** 2, 0)])
 
 
-def score(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id",
+          text: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
     """``docs`` with the columns ``junk`` and ``abuse``: the probability of each fault.
 
-    Votes are counted over all documents.  The scorer is fitted on a random sample of
-    about ``training_rows`` of them.  Null and empty texts count as texts without words.
-    Repeated rows count as often as they occur; an empty table stays empty.  Older columns
-    named like the new ones are replaced.
+    Votes are counted over all documents.  The scorer is fitted on a random sample of about
+    ``training_rows`` documents: of those that ``labels`` (key, junk, abuse; 1 for a fault,
+    0 for none, null if unknown) names, or of all where it names none.  Labels that repeat a
+    key are averaged.
+
+    Null and empty texts count as texts without words.  Repeated rows count as often as
+    they occur; an empty table stays empty.  Older columns named like the new ones are
+    replaced.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in FAULTS]
 
@@ -145,41 +165,64 @@ def score(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROW
     def buckets(texts: pd.Series, votes: pd.Series) -> pd.Series:
         return pd.Series([features(t or "", v) for t, v in zip(texts, votes)])
 
+    def collect(rows: DataFrame) -> pd.DataFrame:
+        return rows.withColumn("votes", vote("text")).select(
+            "votes", buckets("text", "votes").alias("b"), *FAULTS).toPandas()
+
     patterns = docs.select(vote(text).alias("votes")).groupBy("votes").count().collect()
     total = sum(r["count"] for r in patterns)
     if not total:
         return docs.select(*kept, *(F.lit(0.0).alias(k) for k in FAULTS))
-    sample = (docs.select(text).sample(min(1.0, training_rows / total), seed=1)
-              .withColumn("votes", vote(text)).select("votes", buckets(text, "votes").alias("b"))
-              .toPandas())
+    sample = pd.DataFrame()
+    if labels is not None:
+        # The sampled labels are few whatever the size of the corpus, so they are broadcast.
+        some = (labels.sample(min(1.0, training_rows / max(1, labels.count())), seed=1)
+                .groupBy(F.col(key).alias("key")).agg(*(F.avg(k).alias(k) for k in FAULTS)))
+        sample = collect(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+                         .join(F.broadcast(some), "key"))
+    if not len(sample):
+        sample = collect(docs.select(F.col(text).alias("text"), *(
+            F.lit(None).cast("double").alias(k) for k in FAULTS))
+            .sample(min(1.0, training_rows / total), seed=1))
 
     weights = []
-    for i, _ in enumerate(FAULTS):
+    for i, fault in enumerate(FAULTS):
         counts: Counter[str] = Counter()
         for r in patterns:
             counts[r["votes"][i]] += r["count"]
         chance = estimate(counts)[0]
-        weights.append(fit(list(sample["b"]), np.array([chance[v[i]] for v in sample["votes"]]))
-                       if len(sample) else np.zeros(FEATURES + 1))
+        voted = np.array([chance[v[i]] for v in sample["votes"]])
+        known = sample[fault].to_numpy(float)
+        known = np.where(np.isnan(known), voted, LABEL_WEIGHT * known + (1 - LABEL_WEIGHT) * voted)
+        weights.append(fit(list(sample["b"]), known) if len(sample) else np.zeros((2, FEATURES + 1)))
     shared = docs.sparkSession.sparkContext.broadcast(np.array(weights))
 
     @F.pandas_udf("array<double>")
     def judge(texts: pd.Series) -> pd.Series:
         def one(t: str | None) -> np.ndarray:
             found = features(t or "", [votes(t or "") for votes in FAULTS.values()])
-            z = shared.value[:, found].sum(axis=1) / np.sqrt(len(found)) + shared.value[:, -1]
-            return 1 / (1 + np.exp(-z))
+            total, squares = shared.value[:, :, found].sum(axis=2).T
+            return 1 / (1 + np.exp(-total / np.sqrt(squares + 1e-9) - shared.value[:, 0, -1]))
         return texts.map(one)
 
     return (docs.select(*kept, judge(text).alias("judged_"))
             .withColumns({k: F.col("judged_")[i] for i, k in enumerate(FAULTS)}).drop("judged_"))
 
 
-def keep_good(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id",
+              text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose probabilities of junk and abuse are both under ``threshold``."""
-    return score(docs, text).where(" and ".join(f"{k} < {threshold}" for k in FAULTS))
+    return score(docs, labels, key, text).where(
+        " and ".join(f"{k} < {threshold}" for k in FAULTS))
+
+
+def read_labels(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, junk, abuse) of the documents whose quality is known."""
+    return read_table(spark, root, "labels").selectExpr(
+        "doc_id", "1 - quality as junk", "toxic as abuse")
 
 
 def documents_of_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document that passes the classifier, with its probabilities of faults."""
-    return keep_good(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return keep_good(docs, read_labels(spark, root)).drop("text")

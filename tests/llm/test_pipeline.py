@@ -28,6 +28,8 @@ def test_pipeline(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(
         f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, int(i < 200), 0) for i in range(0, 220, 2) if i in texts],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
 
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     # The copy keeps no line of its own, so it is empty like 304 and 305.

@@ -41,6 +41,23 @@ def test_held_out_accuracy(spark):
     assert {None, 901} <= kept
 
 
+def test_learns_from_labels(spark):
+    """Words of a made-up stem are abuse that no heuristic knows; half the rows are labelled."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(800):
+        words = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randrange(3, 9))) for _ in range(100)]
+        if i % 8 < 2:
+            words[10:90:10] = ["krumpel" + "".join(rng.choices("abcde", k=3)) for _ in range(8)]
+        rows.append((i, " ".join(words), None, None))
+    labels = spark.createDataFrame(
+        [(i, None if i % 3 else 0, int(i % 8 < 2)) for i in (*range(0, 800, 2), 0, 5000)] + [(None, 1, 1)],
+        "doc_id long, junk int, abuse int")
+    scored = quality.score(spark.createDataFrame(rows, SCHEMA), labels).collect()
+    held_out = [(r.abuse >= 0.5, r.doc_id % 8 < 2) for r in scored if r.doc_id % 2]
+    assert len(held_out) == 400 and sum(a == b for a, b in held_out) >= 390
+
+
 def test_estimates_accuracies():
     rng = np.random.default_rng(1)
     faulty = rng.random(30_000) < 0.2
