@@ -40,6 +40,7 @@ JOBS: dict[str, Callable] = {
         campus.classmate_counts, campus.link_lecturer_authors, campus.lecturer_own_books,
         campus.borrowing_vs_authorship, campus.graph_detach_delete,
         campus.graph_sample_edges, campus.lecturer_workload, campus.book_demand_vs_copies,
-        campus.exam_pass_rates,
+        campus.exam_pass_rates, campus.library_loans_by_programme, campus.exam_clashes,
+        campus.enrich_campus_graph,
     ]
 }

@@ -8,6 +8,7 @@ which keeps popular nodes from multiplying rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -160,28 +161,37 @@ def dense_index(spark: SparkSession, ids: DataFrame, column: str, path: str) ->
                   .select(column, (F.col("_off") + local).alias("idx")))
 
 
+# Rows that a sampling task holds at a time, and about how many it makes in all.
+SAMPLE_CHUNK, SAMPLE_TASK = 1 << 18, 5_000_000
+
+
+def _kept_positions(seed: int, src: int, p: float, n: int) -> Iterator[np.ndarray]:
+    """Positions of 0..n-1 kept for one left node, in chunks.
+
+    Gaps between kept positions are geometric: the same law as keeping each of the n
+    positions independently with chance p.
+    """
+    rng = np.random.default_rng([seed & 0xFFFFFFFF, src & 0xFFFFFFFFFFFFFFFF])
+    last = -1
+    while last < n - 1:
+        steps = last + np.cumsum(rng.geometric(p, size=min(SAMPLE_CHUNK, int(n * p * 1.1) + 16)))
+        yield steps[steps < n]
+        last = int(steps[-1])
+
+
 def _sample_positions(seed: int, p: float, n: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
         for batch in batches:
-            srcs, idxs = [], []
-            for src in batch["src"].to_numpy():
-                rng = np.random.default_rng([seed & 0xFFFFFFFF, int(src) & 0xFFFFFFFFFFFFFFFF])
-                if p >= 1.0:
-                    pos = np.arange(n, dtype=np.int64)
-                else:
-                    # Gaps between kept positions are geometric: the same law as
-                    # keeping each of the n positions independently with chance p.
-                    chunks, last = [], -1
-                    while last < n:
-                        gaps = rng.geometric(p, size=max(16, int(n * p * 1.1) + 16))
-                        steps = last + np.cumsum(gaps)
-                        chunks.append(steps[steps < n])
-                        last = int(steps[-1])
-                    pos = np.concatenate(chunks)
-                srcs.append(np.full(len(pos), src, dtype=np.int64))
-                idxs.append(pos.astype(np.int64))
-            if srcs:
-                yield pd.DataFrame({"src": np.concatenate(srcs), "idx": np.concatenate(idxs)})
+            for src in batch["src"].tolist():
+                for kept in _kept_positions(seed, src, p, n):
+                    held.append(pd.DataFrame({"src": np.full(len(kept), src), "idx": kept}))
+                    rows += len(kept)
+                    if rows >= SAMPLE_CHUNK:
+                        yield pd.concat(held)
+                        held, rows = [], 0
+        if held:
+            yield pd.concat(held)
     return run
 
 
@@ -202,5 +212,7 @@ def sample_edges(spark: SparkSession, left_ids: DataFrame, right_ids: DataFrame,
     if n == 0:
         return spark.createDataFrame([], "src bigint, dst bigint")
     lefts = left_ids.select(F.col(left_ids.columns[0]).alias("src")).distinct()
+    # A short list of left nodes may still make many edges, so it is dealt by their number.
+    lefts = lefts.repartition(max(1, math.ceil(lefts.count() * n * p / SAMPLE_TASK)), "src")
     picks = lefts.mapInPandas(_sample_positions(seed, min(p, 1.0), n), "src bigint, idx bigint")
     return picks.join(indexed, "idx").select("src", "dst")

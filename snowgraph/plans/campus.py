@@ -17,6 +17,7 @@ from snowgraph.functions.numeric import round_half_up_ratio
 from snowgraph.operators import graph as G
 from snowgraph.operators.relational import union_distinct
 from snowgraph.session import new_output_dir
+from snowgraph.sources.graph_store import GraphStore
 from snowgraph.sources.tables import read_table
 
 GRADE = "decimal(20,6)"
@@ -373,14 +374,13 @@ def classmate_pairs(g: G.PropertyGraph) -> DataFrame:
 def link_classmates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge one classmate edge per pair of students sharing a group.
 
-    The merged edge set is written to ``out_dir`` and returned as read back; merging
-    the same pairs again yields the same set.
+    The edges join the stored graph in ``out_dir`` and are returned as stored; running the
+    job again on the same graph adds nothing.
     """
-    out = out_dir or new_output_dir(spark, "classmate")
     g = read_graph(spark, root)
     existing = g.raw_edges.where(F.col("rel") == "classmate").select("src", "dst")
-    G.merge_edges(existing, classmate_pairs(g)).write.parquet(out)
-    return spark.read.parquet(out).select("src", "dst")
+    store = GraphStore(spark, out_dir or new_output_dir(spark, "classmate"))
+    return store.merge_edges("classmate", existing.union(classmate_pairs(g)))
 
 
 LINK_CLASSMATES_SQL = VALID_EDGES_SQL + """
@@ -393,8 +393,7 @@ WHERE a.rel = 'attends' AND b.rel = 'attends'
 def classmate_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct classmates per student who shares a group with anyone."""
     pairs = classmate_pairs(read_graph(spark, root))
-    ends = (pairs.select(F.col("src").alias("node_id"))
-            .unionAll(pairs.select(F.col("dst").alias("node_id"))))
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node_id"))
     return ends.groupBy("node_id").agg(F.count(F.lit(1)).alias("classmates"))
 
 
@@ -413,12 +412,14 @@ def lecturer_author_pairs(g: G.PropertyGraph) -> DataFrame:
 
 def link_lecturer_authors(spark: SparkSession, root: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Merge an is_author edge from each lecturer to every same-surname author."""
-    out = out_dir or new_output_dir(spark, "is_author")
+    """Merge an is_author edge from each lecturer to every same-surname author.
+
+    The edges join the stored graph in ``out_dir``, as those of :func:`link_classmates`.
+    """
     g = read_graph(spark, root)
     existing = g.raw_edges.where(F.col("rel") == "is_author").select("src", "dst")
-    G.merge_edges(existing, lecturer_author_pairs(g)).write.parquet(out)
-    return spark.read.parquet(out).select("src", "dst")
+    store = GraphStore(spark, out_dir or new_output_dir(spark, "is_author"))
+    return store.merge_edges("is_author", existing.union(lecturer_author_pairs(g)))
 
 
 LINK_LECTURER_AUTHORS_SQL = """
@@ -432,18 +433,19 @@ def lecturer_own_books(spark: SparkSession, root: str) -> DataFrame:
     """Per lecturer name, sorted distinct titles of books by their linked authors that
     are recommended for a subject the same lecturer teaches."""
     g = read_graph(spark, root)
-    lecturer_books = (lecturer_author_pairs(g)
-                      .select(F.col("src").alias("lecturer"), F.col("dst").alias("author"))
-                      .join(g.edges("wrote").select(F.col("src").alias("author"),
-                                                    F.col("dst").alias("book")), "author")
-                      .select("lecturer", "book").distinct())
-    teaches = g.edges("teaches").select(F.col("src").alias("lecturer"),
-                                        F.col("dst").alias("subject")).distinct()
-    own = (lecturer_books
-           .join(g.edges("recommended_for").select(F.col("src").alias("book"),
-                                                   F.col("dst").alias("subject")), "book")
-           .join(teaches, ["lecturer", "subject"], "left_semi")
-           .select("lecturer", "book").distinct())
+    # Surname and subject are matched together, so a common surname makes no pairs of
+    # lecturers and authors who have no subject in common.
+    authors = g.vertices("Author").select(F.col("node_id").alias("author"), "surname")
+    recommended = (g.edges("wrote").select(F.col("src").alias("author"), F.col("dst").alias("book"))
+                   .join(authors, "author")
+                   .join(g.edges("recommended_for").select(F.col("src").alias("book"),
+                                                           F.col("dst").alias("subject")), "book")
+                   .select("surname", "subject", "book").distinct())
+    teachers = g.vertices("Lecturer").select(F.col("node_id").alias("lecturer"), "surname")
+    teaches = (g.edges("teaches").select(F.col("src").alias("lecturer"),
+                                         F.col("dst").alias("subject"))
+               .join(teachers, "lecturer").distinct())
+    own = teaches.join(recommended, ["surname", "subject"]).select("lecturer", "book").distinct()
     books = g.vertices("Book").select(F.col("node_id").alias("book"), "book_title")
     lecturers = g.vertices("Lecturer").select(F.col("node_id").alias("lecturer"),
                                               "first_name", "surname")
@@ -476,20 +478,18 @@ def borrowing_vs_authorship(spark: SparkSession, root: str) -> DataFrame:
     full_name = F.concat(F.col("first_name"), F.lit(" "), F.col("surname"))
     students = g.vertices("Student").select(F.col("node_id").alias("who"),
                                             full_name.alias("name"))
-    lecturers = g.vertices("Lecturer").select(F.col("node_id").alias("who"),
-                                              full_name.alias("name"))
+    lecturers = g.vertices("Lecturer").select("surname", full_name.alias("name"))
     loans = (g.edges("borrowed").groupBy(F.col("src").alias("who"))
              .agg(F.count(F.lit(1)).alias("paths")))
-    books_per_author = (g.edges("wrote").groupBy(F.col("src").alias("author"))
-                        .agg(F.count(F.lit(1)).alias("paths")))
-    authored = (lecturer_author_pairs(g)
-                .select(F.col("src").alias("who"), F.col("dst").alias("author"))
-                .join(books_per_author, "author")
-                .groupBy("who").agg(F.sum("paths").alias("paths")))
+    # Books are summed per surname, so a common one makes no pairs of people.
+    authors = g.vertices("Author").select(F.col("node_id").alias("src"), "surname")
+    books = (g.edges("wrote").groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+             .join(authors, "src").groupBy("surname").agg(F.sum("n").alias("paths")))
+    authored = lecturers.join(books, "surname")
     by_student = (loans.join(students, "who").groupBy("name")
                   .agg(F.sum("paths").alias("total"))
                   .select(F.lit("Student").alias("type"), "name", "total"))
-    by_lecturer = (authored.join(lecturers, "who").groupBy("name")
+    by_lecturer = (authored.groupBy("name")
                    .agg(F.sum("paths").alias("total"))
                    .select(F.lit("Lecturer").alias("type"), "name", "total"))
     return (union_distinct(by_student, by_lecturer)
@@ -550,15 +550,16 @@ def graph_sample_edges(spark: SparkSession, root: str, left: str = "Programme",
                        rel: str = "belongs_to", out_dir: str | None = None) -> DataFrame:
     """Link each (left node, right node) pair independently with chance ``p``.
 
-    The kept pairs are appended as edges of type ``rel`` under ``out_dir/edges`` and
-    returned as read back.
+    The kept pairs are appended as edges of type ``rel`` under ``out_dir/edges``; all
+    edges stored there for that type are returned.
     """
     out = out_dir or new_output_dir(spark, "sampled_edges")
+    work = new_output_dir(spark, "sampling")
     nodes = read_table(spark, root, "graph_nodes")
     left_ids = nodes.where(F.col("label") == left).select("node_id")
     right_ids = nodes.where(F.col("label") == right).select("node_id")
-    kept = G.sample_edges(spark, left_ids, right_ids, p, seed, f"{out}/work")
-    kept.write.parquet(f"{out}/edges/rel={rel}")
+    kept = G.sample_edges(spark, left_ids, right_ids, p, seed, work)
+    kept.write.mode("append").parquet(f"{out}/edges/rel={rel}")
     return spark.read.parquet(f"{out}/edges/rel={rel}").select("src", "dst")
 
 
@@ -685,3 +686,125 @@ SELECT subject, exam_date, graded, passed,
        CASE WHEN graded > 0 THEN round(passed / graded, 6) END AS pass_rate
 FROM t
 """
+
+
+def library_loans_by_programme(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct books that each programme's students borrowed, per library holding them.
+
+    Names form the groups, and a book counts once per pair of names.  Loans are first
+    reduced to distinct (programme, book) pairs, so popular books bring few rows along.
+    """
+    g = read_graph(spark, root)
+    named = lambda label, end, name: g.vertices(label).select(F.col("node_id").alias(end),
+                                                              F.col("name").alias(name))
+    students = (g.edges("studies").join(named("Programme", "dst", "programme"), "dst")
+                .select("src", "programme").distinct())
+    loans = (g.edges("borrowed").distinct().join(students, "src")
+             .select("programme", F.col("dst").alias("book")).distinct())
+    held = (g.edges("held_in").join(named("Library", "dst", "library"), "dst")
+            .select(F.col("src").alias("book"), "library").distinct())
+    return loans.join(held, "book").groupBy("programme", "library").agg(
+        F.count(F.lit(1)).alias("books"))
+
+
+LIBRARY_LOANS_BY_PROGRAMME_SQL = VALID_EDGES_SQL + """
+SELECT p.name AS programme, l.name AS library, COUNT(DISTINCT b.dst) AS books
+FROM ve s JOIN ve b ON b.src = s.src AND b.rel = 'borrowed'
+JOIN ve h ON h.src = b.dst AND h.rel = 'held_in'
+JOIN graph_nodes p ON p.node_id = s.dst
+JOIN graph_nodes l ON l.node_id = h.dst
+WHERE s.rel = 'studies' GROUP BY 1, 2
+"""
+
+
+def exam_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of exams on one day with the number of students who sit both.
+
+    Exams are paired per student and day, so the work follows what students sit.
+    """
+    g = read_graph(spark, root)
+    exams = (g.edges("exam_in").select(F.col("src").alias("exam"), F.col("dst").alias("subject"))
+             .join(g.vertices("Exam").where("exam_date IS NOT NULL")
+                   .select(F.col("node_id").alias("exam"), "exam_date"), "exam").distinct())
+    attended = (g.edges("attends").select(F.col("src").alias("student"), F.col("dst").alias("group"))
+                .join(g.edges("group_of").select(F.col("src").alias("group"),
+                                                 F.col("dst").alias("subject")), "group")
+                .select("student", "subject").distinct())
+    per_day = (attended.join(exams, "subject").groupBy("student", "exam_date")
+               .agg(F.array_sort(F.collect_set("exam")).alias("exams")).where(F.size("exams") > 1))
+    later = F.expr("slice(exams, at + 2, size(exams))")
+    return (per_day.select("exam_date", "exams", F.posexplode("exams").alias("at", "exam_a"))
+            .select("exam_date", "exam_a", F.explode(later).alias("exam_b"))
+            .groupBy("exam_a", "exam_b", "exam_date").agg(F.count(F.lit(1)).alias("students")))
+
+
+EXAM_CLASHES_SQL = VALID_EDGES_SQL + """,
+sits AS (SELECT DISTINCT a.src AS student, e.src AS exam, n.exam_date
+         FROM ve a JOIN ve g ON g.src = a.dst AND g.rel = 'group_of'
+         JOIN ve e ON e.dst = g.dst AND e.rel = 'exam_in'
+         JOIN graph_nodes n ON n.node_id = e.src
+         WHERE a.rel = 'attends')
+SELECT a.exam AS exam_a, b.exam AS exam_b, a.exam_date, COUNT(*) AS students
+FROM sits a JOIN sits b ON b.student = a.student AND b.exam_date = a.exam_date AND a.exam < b.exam
+GROUP BY 1, 2, 3
+"""
+
+
+UNIVERSITY = ["Student", "Lecturer", "Faculty", "Programme", "Subject", "Group", "Exam", "Grade"]
+
+
+def enrich_campus_graph(spark: SparkSession, root: str, graph_dir: str | None = None) -> DataFrame:
+    """Store the campus graph with averages and derived links; compare students from it.
+
+    The university comes first, then the library is appended to it; edges that do not fit
+    their type are set aside in a folder of each run.  Returns per student the stored average grade,
+    the number of classmates and their mean average, and the distinct books borrowed.
+    Running the job again on the same folder leaves the graph as it is.
+    """
+    folder = graph_dir or new_output_dir(spark, "campus_graph")
+    store, given = GraphStore(spark, folder), read_graph(spark, root)
+    check_dir = new_output_dir(spark, "edge_check")
+    G.classify_edges(spark, given.nodes, given.raw_edges, G.EDGE_TYPES).write.parquet(check_dir)
+    checked = spark.read.parquet(check_dir)
+    university = F.col("label").isin(UNIVERSITY)
+    store.add_nodes(given.nodes.where(university))
+    inside = F.col("src_label").isin(UNIVERSITY) & F.col("dst_label").isin(UNIVERSITY)
+    store.add_edges(checked.where("valid").where(inside))
+    store.add_nodes(given.nodes.where(~university))
+    store.add_edges(checked.where("valid").where(~inside))
+    checked.where("NOT valid").write.parquet(new_output_dir(spark, "invalid_edges"))
+
+    stored = G.PropertyGraph(store.nodes(), store.edges())
+    store.set_property("average_grade", student_averages(stored))
+    classmates = store.merge_edges("classmate", classmate_pairs(stored))
+    store.merge_edges("is_author", lecturer_author_pairs(stored))
+
+    averages = store.property("average_grade")
+    both = classmates.select(F.inline(F.array(
+        F.struct(F.col("src").alias("student"), F.col("dst").alias("node_id")),
+        F.struct(F.col("dst").alias("student"), F.col("src").alias("node_id")))))
+    mates = (both.join(averages, "node_id", "left").groupBy(F.col("student").alias("node_id"))
+             .agg(F.count(F.lit(1)).alias("classmates"),
+                  (F.sum(F.col("average_grade").cast(GRADE)).cast("double")
+                   / F.count("average_grade")).alias("classmates_average")))
+    books = (store.edges("borrowed").select(F.col("src").alias("node_id"), "dst").distinct()
+             .groupBy("node_id").agg(F.count(F.lit(1)).alias("books")))
+    return (store.nodes().where("label = 'Student'").select("node_id")
+            .join(averages, "node_id", "left").join(mates, "node_id", "left")
+            .join(books, "node_id", "left")
+            .select("node_id", "average_grade", F.coalesce("classmates", F.lit(0)).alias("classmates"),
+                    "classmates_average", F.coalesce("books", F.lit(0)).alias("books")))
+
+
+ENRICH_CAMPUS_GRAPH_SQL = "WITH a AS (" + STUDENT_AVERAGE_GRADES_SQL + "), c AS (" + \
+    LINK_CLASSMATES_SQL + "), l AS (" + VALID_EDGES_SQL + """
+  SELECT src AS node_id, COUNT(DISTINCT dst) AS books FROM ve WHERE rel = 'borrowed' GROUP BY src),
+m AS (SELECT b.x AS node_id, COUNT(*) AS classmates,
+             CAST(SUM(CAST(a.average_grade AS DECIMAL(20,6))) AS DOUBLE)
+               / NULLIF(COUNT(a.average_grade), 0) AS classmates_average
+      FROM (SELECT src AS x, dst AS y FROM c UNION ALL SELECT dst, src FROM c) b
+      JOIN a ON a.node_id = b.y GROUP BY 1)
+SELECT a.node_id, a.average_grade, COALESCE(m.classmates, 0) AS classmates, m.classmates_average,
+       COALESCE(l.books, 0) AS books
+FROM a LEFT JOIN m ON m.node_id = a.node_id LEFT JOIN l ON l.node_id = a.node_id
+"""

@@ -114,17 +114,19 @@ def write_range_partitioned(spark: SparkSession, root: str, out_dir: str | None
 
 
 def read_date_range(spark: SparkSession, root: str, lo="2024-02-01", hi="2024-05-31",
-                    out_dir: str | None = None, bounds: list = DEFAULT_BOUNDS) -> DataFrame:
+                    out_dir: str | None = None, bounds: list = DEFAULT_BOUNDS,
+                    copy_dir: str | None = None) -> DataFrame:
     """Headers dated from ``lo`` to ``hi`` (both included) via the range-partitioned copy.
 
-    The copy is written first (as :func:`write_range_partitioned`), then read with a
-    range filter that prunes every folder outside the dates.
+    Reads the copy that :func:`write_range_partitioned` left in ``copy_dir``, or writes one
+    first if none is given.  A range filter prunes every folder outside the dates.
     """
     lo_date, hi_date = dt.date.fromisoformat(str(lo)), dt.date.fromisoformat(str(hi))
-    out = out_dir or new_output_dir(spark, "order_headers_by_range")
-    headers = read_table(spark, root, "order_headers")
-    layout.write_range_partitioned(headers, "order_date", bounds, ["order_date", "id"], out)
-    return layout.read_date_range(spark, out, HEADER_SCHEMA, "order_date", bounds,
+    copy = copy_dir or out_dir or new_output_dir(spark, "order_headers_by_range")
+    if copy_dir is None:
+        headers = read_table(spark, root, "order_headers")
+        layout.write_range_partitioned(headers, "order_date", bounds, ["order_date", "id"], copy)
+    return layout.read_date_range(spark, copy, HEADER_SCHEMA, "order_date", bounds,
                                   lo_date, hi_date)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snowgraph.operators import graph as G
 from snowgraph.plans import campus as c
+from snowgraph.sources.graph_store import GraphStore
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -28,6 +29,9 @@ CASES = [
     (c.lecturer_workload, c.LECTURER_WORKLOAD_SQL),
     (c.book_demand_vs_copies, c.BOOK_DEMAND_VS_COPIES_SQL),
     (c.exam_pass_rates, c.EXAM_PASS_RATES_SQL),
+    (c.library_loans_by_programme, c.LIBRARY_LOANS_BY_PROGRAMME_SQL),
+    (c.exam_clashes, c.EXAM_CLASHES_SQL),
+    (c.enrich_campus_graph, c.ENRICH_CAMPUS_GRAPH_SQL),
 ]
 
 
@@ -111,6 +115,19 @@ def test_merges_are_idempotent(spark, data_dir, tmp_path):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_stored_graph_stays_the_same_when_jobs_run_again(spark, data_dir, tmp_path):
+    root, folder = f"{data_dir}/sf0.001", str(tmp_path / "graph")
+    store = GraphStore(spark, folder)
+    before = c.enrich_campus_graph(spark, root, folder).collect()
+    nodes, edges = sorted(r.node_id for r in store.nodes().collect()), sorted(store.edges().collect())
+    assert len(edges) > len({(r.rel, r.src, r.dst) for r in edges})  # parallel edges are kept
+    assert sorted(c.enrich_campus_graph(spark, root, folder).collect()) == sorted(before)
+    for job in (c.link_classmates, c.link_lecturer_authors):
+        assert job(spark, root, folder).count() > 0
+    assert sorted(r.node_id for r in store.nodes().collect()) == nodes
+    assert sorted(store.edges().collect()) == edges
+
+
 def test_blocked_pairs_equal_brute_force(spark):
     # One large group, forced into many blocks, plus small ones.
     rows = [(1, m) for m in range(60)] + [(2, 5), (2, 70), (3, 70), (3, 71), (3, 71)]

@@ -89,6 +89,8 @@ def test_read_date_range_prunes(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.01"
     df = lj.read_date_range(spark, root, out_dir=str(tmp_path / "r"))
     assert_same_rows(df, lj.READ_DATE_RANGE_SQL, root)
+    again = lj.read_date_range(spark, root, copy_dir=str(tmp_path / "r"))
+    assert sorted(map(str, again.collect())) == sorted(map(str, df.collect()))
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
         df.explain()
