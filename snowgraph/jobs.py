@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from snowgraph.plans import campus, ingest, layout_jobs, quality_jobs, reports
+from snowgraph.plans import campus, ingest, layout_jobs, load_report, quality_jobs, reports
 
 # Batch jobs taking (spark, root, **params).  Streaming jobs take a source folder as
 # well and are run from snowgraph.streaming.orders.
@@ -32,7 +32,7 @@ JOBS: dict[str, Callable] = {
         ingest.explode_request_items, ingest.surrogate_keys, ingest.lookup_dimension_ids,
         ingest.resolve_named_dimensions, ingest.resolve_geography, ingest.resolve_customers,
         ingest.load_product_hierarchy, ingest.load_order_headers, ingest.load_order_lines,
-        ingest.ingest_orders,
+        ingest.ingest_orders, load_report.report_after_load,
         campus.build_campus_graph, campus.subject_average_grades,
         campus.student_average_grades, campus.top_students, campus.lecturer_reach,
         campus.approx_lecturer_reach, campus.approx_book_borrowers,

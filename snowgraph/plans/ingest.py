@@ -587,7 +587,7 @@ def load_batch(spark: SparkSession, base_root: str, store_dir: str,
                requests: DataFrame, batch: int | None = None,
                steps: tuple[str, ...] = OrderLoad.STEPS) -> OrderLoad:
     """Load ``requests`` as the next batch (or as ``batch``) of the store."""
-    store = OrderStore(spark, base_root, store_dir).create()
+    store = OrderStore(spark, base_root, store_dir)
     load = OrderLoad(store, requests, batch or store.next_batch())
     load.run(steps)
     return load
@@ -608,7 +608,7 @@ def _fresh_load(spark: SparkSession, root: str, out_dir: str | None,
 def ingest_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load every request of ``root``; one summary row per accepted request."""
     out = out_dir or new_output_dir(spark, "order_store")
-    store = OrderStore(spark, root, out).create()
+    store = OrderStore(spark, root, out)
     load = OrderLoad(store, read_table(spark, root, "order_requests"), store.next_batch())
     return load.run().select("seq", F.col("order_id"), "order_date", "customer_name", "city",
                              "lines", "total_sales", "total_profit")

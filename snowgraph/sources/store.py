@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snowgraph.sources.tables import SCHEMAS, read_table
+from snowgraph.sources.tables import SCHEMAS, STORED_ORDER_TABLES, OrderTables, read_table
 
 _LOAD_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType()),
                              T.StructField("batch", T.IntegerType()),
@@ -39,11 +39,6 @@ class OrderStore:
         # Set by a stream, so that its attempts carry its id.
         self.owner = ""
 
-    def create(self) -> "OrderStore":
-        """Nothing to create up front: a table or load log that no load has written yet
-        reads as empty."""
-        return self
-
     def _read(self, schema: T.StructType, path: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
@@ -93,6 +88,10 @@ class OrderStore:
         base = read_table(self.spark, self.base_root, name)
         return base.unionByName(self.added(name).drop("batch", "attempt"))
 
+    def tables(self) -> OrderTables:
+        """All stored tables with every recorded load, for the reports."""
+        return OrderTables(*map(self.table, STORED_ORDER_TABLES))
+
     def begin(self, batch: int) -> "BatchWriter":
         return BatchWriter(self, batch, f"{self.owner}{uuid.uuid4().hex}")
 

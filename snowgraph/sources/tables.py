@@ -102,7 +102,11 @@ class OrderTables:
     dim_names: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "OrderTables":
+    def read(cls, spark: SparkSession, root: str | OrderTables) -> OrderTables:
+        """The tables under ``root``; tables that are given instead of a folder are used as
+        they are, so every report can also read a store with its loaded orders."""
+        if isinstance(root, cls):
+            return root
         return cls(*(read_table(spark, root, name) for name in STORED_ORDER_TABLES))
 
     def dims(self, kind: str) -> DataFrame:

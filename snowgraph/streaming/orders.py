@@ -97,7 +97,7 @@ def stream_request_quarantine(spark: SparkSession, base_root: str, source_dir: s
     (seq, order_id, accepted, reasons) of every request.  Returns the checked rows
     of every recorded batch.
     """
-    store = OrderStore(spark, base_root, f"{out_dir}/store").create()
+    store = OrderStore(spark, base_root, f"{out_dir}/store")
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         batch = new_batch(store, epoch_id)
@@ -145,7 +145,7 @@ def stream_monthly_request_sales(spark: SparkSession, base_root: str, source_dir
     the accepted ones into the previous totals and writes the new totals as its
     snapshot.  A late request updates its own month; nothing is dropped.
     """
-    store = OrderStore(spark, base_root, f"{out_dir}/store").create()
+    store = OrderStore(spark, base_root, f"{out_dir}/store")
     totals_schema = T.StructType([*MONTHLY_SCHEMA.fields,
                                   T.StructField("priced", T.LongType())])
 
@@ -207,7 +207,7 @@ def stream_ingest_orders(spark: SparkSession, base_root: str, source_dir: str,
     against the tables as they stand after all earlier batches.  Returns the load
     summaries of every recorded batch, which equal one load of all requests.
     """
-    store = OrderStore(spark, base_root, f"{out_dir}/store").create()
+    store = OrderStore(spark, base_root, f"{out_dir}/store")
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         batch = new_batch(store, epoch_id)
@@ -244,7 +244,7 @@ def stream_customer_counts(spark: SparkSession, base_root: str, source_dir: str,
     so a reader needs only the newest snapshot and the batches after it.  The view is
     named from the stored customers and segments.
     """
-    store = OrderStore(spark, base_root, f"{out_dir}/store").create()
+    store = OrderStore(spark, base_root, f"{out_dir}/store")
 
     def publish(changed: DataFrame, epoch_id: int) -> None:
         batch = new_batch(store, epoch_id)
