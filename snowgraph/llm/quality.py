@@ -59,7 +59,7 @@ def junk_votes(text: str) -> str:
         return "------"
     bytes_ = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
     letters = max(1, bytes_[65:91].sum() + bytes_[97:123].sum())
-    common = sum(map(FUNCTION_WORDS.__contains__, map(str.lower, words)))
+    common = sum(map(FUNCTION_WORDS.__contains__, text.lower().split()))
     return "".join((
         _between(bytes_[SYMBOLS].sum() / n, 0.05, 0.3),
         _between(bytes_[65:91].sum() / letters, 0.2, 0.5),
@@ -110,7 +110,8 @@ def features(text: str, votes: list[str]) -> list[int]:
     of the beginnings that several of the words share."""
     marks = [f"{fault}:{i}:{vote}" for fault, given in enumerate(votes)
              for i, vote in enumerate(given) if vote != "-"]
-    words = set(TOKEN.findall(text.lower()))
+    # Words are cut into tokens once each, however often they recur.
+    words = set(TOKEN.findall(" ".join(set(text.lower().split()))))
     for size in BEGINNINGS:
         shared = Counter([w[:size] for w in words if len(w) > size])
         marks += [f"{start}:" for start, n in shared.items() if n > 1]
@@ -195,14 +196,17 @@ def score(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id",
         known = sample[fault].to_numpy(float)
         known = np.where(np.isnan(known), voted, LABEL_WEIGHT * known + (1 - LABEL_WEIGHT) * voted)
         weights.append(fit(list(sample["b"]), known) if len(sample) else np.zeros((2, FEATURES + 1)))
-    shared = docs.sparkSession.sparkContext.broadcast(np.array(weights))
+    # One row per bucket, so that a document gathers whole rows.
+    shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(
+        np.array(weights).reshape(-1, FEATURES + 1).T))
 
     @F.pandas_udf("array<double>")
     def judge(texts: pd.Series) -> pd.Series:
         def one(t: str | None) -> np.ndarray:
             found = features(t or "", [votes(t or "") for votes in FAULTS.values()])
-            total, squares = shared.value[:, :, found].sum(axis=2).T
-            return 1 / (1 + np.exp(-total / np.sqrt(squares + 1e-9) - shared.value[:, 0, -1]))
+            sums = table.take(found, axis=0).sum(axis=0)
+            return 1 / (1 + np.exp(-sums[::2] / np.sqrt(sums[1::2] + 1e-9) - table[-1, ::2]))
+        table = shared.value
         return texts.map(one)
 
     return (docs.select(*kept, judge(text).alias("judged_"))
