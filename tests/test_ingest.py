@@ -200,7 +200,7 @@ def test_failed_attempt_stays_invisible_and_rerun_loads_once(spark, empty_root,
     assert len(ids) == 1 and ids != ["ghost"]
     assert fresh.is_loaded(1) and fresh.next_batch() == 2
     # The same batch number is never loaded twice by a stream retry.
-    assert fresh.table("order_products").count() == 2
+    assert fresh.table("order_products").count() == len(SAMPLE_ITEMS)
 
 
 def test_loaded_lookup_ids_equal_surrogate_keys(spark, data_dir, tmp_path):
