@@ -34,17 +34,25 @@ UNITS = frozenset("""mm cm m km in inch inches ft foot feet yd yard yards mile m
     months year years percent % $ € £ dollar dollars euro euros cent cents degree degrees
     kilometre kilometres kilometer kilometers metre metres meter meters""".split())
 TOKEN = regex.compile(r"\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+|[%$€£]|[.!?\n]")
+# Words that open sentences with a capital letter and are no names.
+OPENERS = frozenset("""a about after all although an and another are as at because before both but by
+    calculate can compute could did do does during each every explain find for from give given had has
+    have he her his how however i if in into is it its let many more most my no not now of on one or
+    our she should since so some suppose that the their then there these they this those to two under
+    until was we were what when where which while who whose why will with would write you
+    your""".split())
 # What a placeholder hashes as.
 NUMBER, NAME, UNIT = "\0number", "\0name", "\0unit"
 
 
-def template(text: str) -> tuple[list[str], list[str]]:
-    """(template words, words behind them).
+def template(text: str) -> tuple[list[str], list[str], list[int]]:
+    """(template words, words behind them, places of words that may be names).
 
     A name is a word with a capital letter inside a sentence; a unit follows or, as a
-    currency sign, precedes a number.  Letter case is otherwise ignored.
+    currency sign, precedes a number.  Letter case is otherwise ignored.  A word that opens
+    a sentence with a capital letter stands as an ordinary one, but may be a name.
     """
-    words, values, opening = [], [], True
+    words, values, unsure, opening = [], [], [], True
     found = TOKEN.findall(text)
     for i, token in enumerate(found):
         if token in ".!?\n":
@@ -60,10 +68,23 @@ def template(text: str) -> tuple[list[str], list[str]]:
             word = NAME
         else:
             word = low
+            if opening and token[0] != low[0] and low not in OPENERS:
+                unsure.append(len(words))
         words.append(word)
         values.append(low)
         opening = False
-    return words, values
+    return words, values, unsure
+
+
+def readings(text: str) -> Iterator[tuple[list[str], list[str]]]:
+    """(template words, words behind them), with words that may be names as words and as names."""
+    words, values, unsure = template(text)
+    yield words, values
+    if unsure:
+        words = list(words)
+        for i in unsure:
+            words[i] = NAME
+        yield words, values
 
 
 def window_hashes(words: list[str], size: int) -> np.ndarray:
@@ -86,11 +107,13 @@ def _item_windows(items: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for no, text in zip(batch["item_no"], batch["text"]):
-                words, values = template(text)
-                size = min(WINDOW, len(words))
-                for at, h in enumerate(window_hashes(words, size).view("<i8").tolist() if size else ()):
-                    if h:
-                        rows.append((no, at, size, h, _slots(words, values, at, size), len(words)))
+                found = {}
+                for words, values in readings(text):
+                    size = min(WINDOW, len(words))
+                    for at, h in enumerate(window_hashes(words, size).view("<i8").tolist() if size else ()):
+                        if h:
+                            found[at, h] = (no, at, size, h, _slots(words, values, at, size), len(words))
+                rows += found.values()
             yield pd.DataFrame(rows, columns=["item_no", "item_at", "size", "hash", "item_slots",
                                               "item_words"])
 
@@ -110,16 +133,16 @@ def _hits(texts: DataFrame, sizes: list[int], hashes: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = wanted.value
         for batch in batches:
-            rows = []
+            rows = {}
             for no, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words, values = template(text)
-                for size in sizes:
-                    found = window_hashes(words, size)
-                    place = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                    for at in np.flatnonzero((known[place] == found) & (found != 0)).tolist():
-                        rows.append((no, at, size, int(found[at:at + 1].view("<i8")[0]),
-                                     _slots(words, values, at, size)))
-            columns = zip(*rows) if rows else [()] * 5
+                for words, values in readings(text):
+                    for size in sizes:
+                        found = window_hashes(words, size)
+                        place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                        for at in np.flatnonzero((known[place] == found) & (found != 0)).tolist():
+                            row = no, at, size, int(found[at:at + 1].view("<i8")[0])
+                            rows[row] = (*row, _slots(words, values, at, size))
+            columns = zip(*rows.values()) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(),
                                                           pa.int64(), pa.list_(pa.string())))],

@@ -35,6 +35,13 @@ def test_finds_leaks(spark):
     assert got[10, 1] == got[12, 1] == got[14, 2] == 1
 
 
+def test_names_that_open_sentences_may_change(spark):
+    story = "{a} has 5 red apples. {b} gives {a} 3 more. {a} eats 2 of them. How many are left?"
+    docs = [(1, story.format(a="Carla", b="Dan"), "x", None), (3, "multiply both numbers and write the sum below", "x", None)]
+    items = [(1, story.format(a="Tom", b="Ann")), (2, "Multiply both numbers and write the sum below")]
+    assert set(found(spark, docs, items)) == {(1, 1), (3, 2)}
+
+
 def test_blocks_change_nothing(spark, monkeypatch):
     rows = [(1, ITEMS[0][1], "x", "y"), (2, ITEMS[1][1], "x", "y")]
     whole = found(spark, rows)
