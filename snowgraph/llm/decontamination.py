@@ -21,7 +21,7 @@ from snowgraph.llm.common import read_table, save
 
 # Template words of a window; a shorter item is one window.
 WINDOW = 8
-# At least this share of a window's words must be ordinary words.
+# Where fewer of a window's words are ordinary, numbers, names and units count as they stand.
 LITERAL = 0.5
 # An item is found in a document that holds this share of its words.
 COVERED = 0.5
@@ -87,18 +87,36 @@ def readings(text: str) -> Iterator[tuple[list[str], list[str]]]:
         yield words, values
 
 
-def window_hashes(words: list[str], size: int) -> np.ndarray:
-    """Hashes of all windows of ``size`` words; 0 where too few words are ordinary."""
-    if len(words) < size:
-        return np.zeros(0, "<u8")
-    each = np.fromiter((xxh64_intdigest(w) for w in words), "<u8", len(words))
-    plain = np.cumsum([0, *(w[0] != "\0" for w in words)])
-    n = len(words) - size + 1
+def _rolled(each: np.ndarray, size: int) -> np.ndarray:
+    n = len(each) - size + 1
     total = np.zeros(n, "<u8")
     for i in range(size):
         total = (total ^ each[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
-    return np.where(plain[size:] - plain[:n] >= LITERAL * size, total, np.uint64(0))
+    return total
+
+
+def window_hashes(words: list[str], values: list[str], size: int) -> np.ndarray:
+    """Hashes of all windows of ``size`` words.
+
+    Windows with too few ordinary words are hashed with the values behind their
+    placeholders; a lone placeholder has the hash 0, which matches nothing.
+    """
+    if len(words) < size:
+        return np.zeros(0, "<u8")
+    each = np.fromiter((xxh64_intdigest(w) for w in words), "<u8", len(words))
+    held = [i for i, w in enumerate(words) if w[0] == "\0"]
+    total = _rolled(each, size)
+    if held:
+        plain = np.ones(len(words) + 1, int)
+        plain[0] = 0
+        plain[np.array(held) + 1] = 0
+        plain = np.cumsum(plain)
+        few = plain[size:] - plain[:-size] < LITERAL * size
+        if few.any():
+            each[held] = [xxh64_intdigest(values[i]) for i in held]
+            total = np.where(few, _rolled(each, size) if size > 1 else np.uint64(0), total)
+    return total
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
@@ -110,7 +128,8 @@ def _item_windows(items: DataFrame) -> DataFrame:
                 found = {}
                 for words, values in readings(text):
                     size = min(WINDOW, len(words))
-                    for at, h in enumerate(window_hashes(words, size).view("<i8").tolist() if size else ()):
+                    hashes = window_hashes(words, values, size).view("<i8").tolist() if size else ()
+                    for at, h in enumerate(hashes):
                         if h:
                             found[at, h] = (no, at, size, h, _slots(words, values, at, size), len(words))
                 rows += found.values()
@@ -137,7 +156,7 @@ def _hits(texts: DataFrame, sizes: list[int], hashes: np.ndarray) -> DataFrame:
             for no, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for words, values in readings(text):
                     for size in sizes:
-                        found = window_hashes(words, size)
+                        found = window_hashes(words, values, size)
                         place = np.minimum(np.searchsorted(known, found), len(known) - 1)
                         for at in np.flatnonzero((known[place] == found) & (found != 0)).tolist():
                             row = no, at, size, int(found[at:at + 1].view("<i8")[0])
@@ -159,8 +178,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key:
     ``share`` is the part of the item's words, at least ``covered``, that lie in matching
     windows.  The windows of an item must keep one distance to the document's, so they
     count per alignment, and equal values must stand for equal values in both directions.
-    Null and empty texts match nothing, and neither do items made up mostly of
-    placeholders.  Rows that repeat a key are one document or item; a null key stays null.
+    Windows made up mostly of numbers, names and units must be equal word for word.  As
+    rows of numbers recur by chance, such windows alone count only if they hold the whole
+    item.  Null and empty texts match nothing, nor does an item of one number.  Rows that repeat a key are one document or item; a null key stays null.
     """
     # The benchmark is read in blocks of a fixed number of windows, whatever its size.
     bench = save(_item_windows(items.where(F.length(text) > 0).select(
@@ -185,11 +205,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key:
     aligned = windows.groupBy("doc_no", "item_no", "item_words", "shift").agg(
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
         F.array_distinct(F.flatten(F.collect_set(
-            F.sequence("item_at", F.col("item_at") + F.col("size") - 1)))).alias("words"))
+            F.sequence("item_at", F.col("item_at") + F.col("size") - 1)))).alias("words"),
+        F.max(F.size("pairs") <= (1 - LITERAL) * F.col("size")).alias("telling"))
     one_to_one = ((F.size(F.array_distinct(F.col("pairs.a"))) == F.size("pairs"))
                   & (F.size(F.array_distinct(F.col("pairs.b"))) == F.size("pairs")))
     return (aligned.where(one_to_one).groupBy("doc_no", "item_no", "item_words")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("words")))).alias("n"))
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("words")))).alias("n"),
+                 F.max("telling").alias("telling"))
+            .where(F.col("telling") | (F.col("n") == F.col("item_words")))
             .select(F.col("doc_no").alias(key), F.col("item_no").alias(item_key),
                     (F.col("n") / F.col("item_words")).alias("share"))
             .where(F.col("share") >= covered))

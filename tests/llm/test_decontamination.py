@@ -42,6 +42,13 @@ def test_names_that_open_sentences_may_change(spark):
     assert set(found(spark, docs, items)) == {(1, 1), (3, 2)}
 
 
+def test_items_of_numbers_are_found_word_for_word(spark):
+    items = [(1, "Compute 12 + 35 * 4 - 7."), (2, "42")]
+    docs = [(1, "Now try this. Compute 12 + 35 * 4 - 7. It is 42.", "x", None),
+            (2, "Compute 13 + 35 * 4 - 7.", "x", None)]
+    assert found(spark, docs, items) == {(1, 1): 1}
+
+
 def test_blocks_change_nothing(spark, monkeypatch):
     rows = [(1, ITEMS[0][1], "x", "y"), (2, ITEMS[1][1], "x", "y")]
     whole = found(spark, rows)
