@@ -2,7 +2,7 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.  Windows of
 template words are hashed and joined with those of the benchmark.  A match counts only if
-the values behind the placeholders correspond one to one.
+the values behind the placeholders are equal or correspond one to one.
 """
 
 from __future__ import annotations
@@ -177,7 +177,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key:
 
     ``share`` is the part of the item's words, at least ``covered``, that lie in matching
     windows.  The windows of an item must keep one distance to the document's, so they
-    count per alignment, and equal values must stand for equal values in both directions.
+    count per alignment.  Changed values must correspond one to one; windows in which they do
+    not are left out.
     Windows made up mostly of numbers, names and units must be equal word for word.  As
     rows of numbers recur by chance, such windows alone count only if they hold the whole
     item.  Null and empty texts match nothing, nor does an item of one number.  Rows that repeat a key are one document or item; a null key stays null.
@@ -204,12 +205,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key:
                        (F.col("doc_at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")))
     aligned = windows.groupBy("doc_no", "item_no", "item_words", "shift").agg(
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
-        F.array_distinct(F.flatten(F.collect_set(
-            F.sequence("item_at", F.col("item_at") + F.col("size") - 1)))).alias("words"),
-        F.max(F.size("pairs") <= (1 - LITERAL) * F.col("size")).alias("telling"))
-    one_to_one = ((F.size(F.array_distinct(F.col("pairs.a"))) == F.size("pairs"))
-                  & (F.size(F.array_distinct(F.col("pairs.b"))) == F.size("pairs")))
-    return (aligned.where(one_to_one).groupBy("doc_no", "item_no", "item_words")
+        F.collect_set(F.struct("item_at", "size", "pairs")).alias("windows"))
+    # A changed value clashes with any other pair that shares one of its two sides.
+    clashes = F.filter("pairs", lambda p: (p["a"] != p["b"]) & F.exists(
+        "pairs", lambda q: (p["a"] == q["a"]) != (p["b"] == q["b"])))
+    kept = (aligned.withColumn("clashes", clashes)
+            .withColumn("windows", F.filter("windows", lambda w: ~F.arrays_overlap(
+                w["pairs"], F.col("clashes"))))
+            .select("doc_no", "item_no", "item_words",
+                    F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(
+                        w["item_at"], w["item_at"] + w["size"] - 1)))).alias("words"),
+                    F.exists("windows", lambda w: F.size(w["pairs"]) <= (1 - LITERAL) * w["size"])
+                    .alias("telling")))
+    return (kept.groupBy("doc_no", "item_no", "item_words")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("words")))).alias("n"),
                  F.max("telling").alias("telling"))
             .where(F.col("telling") | (F.col("n") == F.col("item_words")))

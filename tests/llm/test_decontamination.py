@@ -49,6 +49,12 @@ def test_items_of_numbers_are_found_word_for_word(spark):
     assert found(spark, docs, items) == {(1, 1): 1}
 
 
+def test_one_changed_value_hides_no_copy(spark):
+    text = ITEMS[0][1].replace("buys 12", "buys 13")
+    assert text != ITEMS[0][1]
+    assert found(spark, [(1, text, "x", None)])[1, 1] >= 0.5
+
+
 def test_blocks_change_nothing(spark, monkeypatch):
     rows = [(1, ITEMS[0][1], "x", "y"), (2, ITEMS[1][1], "x", "y")]
     whole = found(spark, rows)
