@@ -42,7 +42,12 @@ DISGUISE = re.compile(
     rf"|(?P<dot>{_DOT}|{_SPACED_DOT})"
     rf"|(?P<plus>\bplus\s(?={_DIGIT}\b|[0-9]))"
     rf"|(?P<digits>\b{_DIGIT}(?:[\s-]{_DIGIT}){{2,}}\b)"
+    rf"|(?P<few>\b{_DIGIT}(?:[\s-]{_DIGIT})?\b)"
     "|(?P<hidden>[­​-‍⁠﻿])", re.IGNORECASE)
+# One or two spelled digits count only next to other digits, a dot in words or a plus sign.
+BEFORE = re.compile(r"[0-9+][\s.-]?$")
+AFTER = re.compile(rf"{_DOT}(?:{_DIGIT}\b|[0-9])|\sdot\s(?:{_DIGIT}\b|[0-9])|\.{_DIGIT}\b|[\s.-]?[0-9]",
+                   re.IGNORECASE)
 WRITTEN = {"at": "@", "dot": ".", "plus": "+", "hidden": ""}
 
 
@@ -113,9 +118,14 @@ def undisguise(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
             length += len(piece)
 
     for m in DISGUISE.finditer(plain):
+        if m.lastgroup == "few":
+            joined = at and plain[at:m.start()] in ("", " ", "-", ".")
+            if not (joined or BEFORE.search(plain[max(0, m.start() - 2):m.start()])
+                    or AFTER.match(plain, m.end())):
+                continue
         add(plain[at:m.start()], at, m.start(), False)
         at = m.end()
-        if m.lastgroup == "digits":
+        if m.lastgroup in ("digits", "few"):
             for word in re.finditer("[a-z]+", m[0], re.IGNORECASE):
                 add(DIGITS[word[0].lower()], m.start() + word.start(), m.start() + word.end(),
                     True)

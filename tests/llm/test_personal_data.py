@@ -55,7 +55,11 @@ def test_disguised_spans():
                        "ja​ne@exam­ple.org": "email",
                        "plus one five five five zero one zero two three four four": "phone",
                        "four one one one one one one one one one one one one one one one": "card",
-                       "one nine two dot 0 dot 2 dot 1": "ip"}.items():
+                       "one nine two dot 0 dot 2 dot 1": "ip",
+                       "one nine two dot one six eight dot one dot one": "ip",
+                       "one zero (dot) zero (dot) two [dot] one five": "ip",
+                       "192.168.one.one": "ip",
+                       "plus one 555 zero one 0 two three 4 five": "phone"}.items():
         around = f"Écrivez, {text}, merci"
         assert (kind, 9, 9 + len(text), True) in spans(around), text
 
