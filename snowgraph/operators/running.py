@@ -17,7 +17,7 @@ def running_totals(df: DataFrame, order: Sequence[Column], totals: Mapping[str,
     null counts as 0.  Which of several rows equal in ``order`` comes first is open.
 
     The rows are dealt into ranges of the order and written once.  Each range is summed by
-    its own task, and the sums of the ranges (one row each) give every range its start.
+    its own task; only the sums of the ranges, one row each, are added up on the driver.
     """
     spark = df.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -28,13 +28,17 @@ def running_totals(df: DataFrame, order: Sequence[Column], totals: Mapping[str,
      .withColumn("_range", F.spark_partition_id()).write.parquet(path))
     ranged = spark.read.parquet(path)
 
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.groupBy("_range").agg(*(F.sum(a).alias(k) for a, k in zip(amounts, keys)))
+    starts, so_far = [], [0] * len(keys)
+    for row in sorted(summed.collect()):
+        starts.append((row[0], *so_far))
+        so_far = [a + b for a, b in zip(so_far, row[1:])]
+    starts = spark.createDataFrame(starts, summed.schema)
+
     inside = (Window.partitionBy("_range").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    before = lambda amount, window: F.coalesce(F.sum(amount).over(window), F.lit(0))
-    starts = (ranged.groupBy("_range").agg(*(F.sum(a).alias(a) for a in amounts))
-              .select("_range", *(before(a, earlier).alias(k) for a, k in zip(amounts, keys))))
+    before = lambda amount: F.coalesce(F.sum(amount).over(inside), F.lit(0))
     return (ranged.join(F.broadcast(starts), "_range")
-            .withColumns({name: F.col(k) + before(a, inside)
+            .withColumns({name: F.col(k) + before(a)
                           for (k, name), a in zip(keys.items(), amounts)})
             .select(*(c for c in df.columns if c not in totals), *totals))
