@@ -9,7 +9,7 @@ which keeps popular nodes from multiplying rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -85,6 +85,39 @@ def classify_edges(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
                  .select("rel", "src", "dst", "src_label", "dst_label", valid.alias("valid")))
 
 
+def match_path(graph: PropertyGraph, hops: Sequence[tuple[str, str]]) -> DataFrame:
+    """(start, end, paths): which nodes a chain of edges connects, and by how many paths.
+
+    Each hop is an edge type and ``"along"`` or ``"against"`` its direction.  Parallel edges give
+    different paths, and no path uses an edge twice; nodes may recur.
+
+    Paths are counted, not listed: after each hop, those that agree in their ends are one row.  The
+    nodes around a hop are kept only while a later hop of its type could take the same edge again.
+    """
+    if not hops or any(way not in ("along", "against") for _, way in hops):
+        raise ValueError('hops are pairs of an edge type and "along" or "against"')
+    ends = lambda i, way: (f"n{i}", f"n{i + 1}") if way == "along" else (f"n{i + 1}", f"n{i}")
+    state = None
+    for i, (rel, way) in enumerate(hops):
+        src, dst = ends(i, way)
+        edges = (graph.edges(rel).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("edges"))
+                 .select(F.col("src").alias(src), F.col("dst").alias(dst), "edges"))
+        if state is None:
+            state = edges.withColumn("paths", F.col("edges"))
+        else:
+            taken = F.lit(0)
+            for j, (earlier, its_way) in enumerate(hops[:i]):
+                if earlier == rel:
+                    a, b = ends(j, its_way)
+                    taken += ((F.col(a) == F.col(src)) & (F.col(b) == F.col(dst))).cast("int")
+            state = (state.join(edges, f"n{i}")
+                     .withColumn("paths", F.col("paths") * (F.col("edges") - taken)).where("paths > 0"))
+        later = {rel for rel, _ in hops[i + 1:]}
+        kept = {0, i + 1, *(n for j in range(i + 1) if hops[j][0] in later for n in (j, j + 1))}
+        state = state.groupBy(*(f"n{n}" for n in sorted(kept))).agg(F.sum("paths").alias("paths"))
+    return state.select(F.col("n0").alias("start"), F.col(f"n{len(hops)}").alias("end"), "paths")
+
+
 def merge_edges(existing: DataFrame, new: DataFrame) -> DataFrame:
     """MERGE: add each new (src, dst) edge only if absent; idempotent."""
     return existing.select("src", "dst").unionByName(new.select("src", "dst")).distinct()

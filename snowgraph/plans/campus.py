@@ -9,6 +9,7 @@ nodes.  Groups of people are formed by name, so namesakes merge.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,13 +119,11 @@ def subject_average_grades(spark: SparkSession, root: str, k: int = 10) -> DataF
     grades = g.vertices("Grade").select(F.col("node_id").alias("grade"), "grade_value")
     subjects = g.vertices("Subject").select(F.col("node_id").alias("subject"),
                                             F.col("name").alias("subject_name"))
-    paths = (g.edges("for_exam").select(F.col("src").alias("grade"), F.col("dst").alias("exam"))
-             .join(g.edges("exam_in").select(F.col("src").alias("exam"),
-                                             F.col("dst").alias("subject")), "exam"))
-    per_subject = (paths.join(grades, "grade")
-                   .groupBy("subject")
-                   .agg(F.sum(F.col("grade_value").cast(GRADE)).alias("s"),
-                        F.count("grade_value").alias("n")))
+    paths = G.match_path(g, [("for_exam", "along"), ("exam_in", "along")])
+    per_subject = (paths.select(F.col("start").alias("grade"), F.col("end").alias("subject"), "paths")
+                   .join(grades, "grade").groupBy("subject")
+                   .agg(F.sum(F.col("grade_value").cast(GRADE) * F.col("paths")).cast(GRADE).alias("s"),
+                        F.sum(F.when(F.col("grade_value").isNotNull(), F.col("paths"))).alias("n")))
     per_name = (per_subject.join(subjects, "subject")
                 .groupBy(F.col("subject_name").alias("subject"))
                 .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
@@ -208,11 +207,8 @@ FROM sa ORDER BY average_grade DESC NULLS FIRST, node_id LIMIT 10
 
 def _subject_students(g: G.PropertyGraph) -> DataFrame:
     """Distinct (subject, student) over Subject <-group_of- Group <-attends- Student."""
-    groups = g.edges("group_of").select(F.col("src").alias("grp"),
-                                        F.col("dst").alias("subject")).distinct()
-    attends = g.edges("attends").select(F.col("src").alias("student"),
-                                        F.col("dst").alias("grp")).distinct()
-    return groups.join(attends, "grp").select("subject", "student")
+    return G.match_path(g, [("group_of", "against"), ("attends", "against")]).select(
+        F.col("start").alias("subject"), F.col("end").alias("student"))
 
 
 def _lecturer_subjects(g: G.PropertyGraph) -> DataFrame:
@@ -230,7 +226,7 @@ def lecturer_reach(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     need not be kept), which bounds each join by distinct pairs, not by paths.
     """
     g = read_graph(spark, root)
-    reach = (_lecturer_subjects(g).join(_subject_students(g).distinct(), "subject")
+    reach = (_lecturer_subjects(g).join(_subject_students(g), "subject")
              .select("first_name", "surname", "student").distinct()
              .groupBy("first_name", "surname")
              .agg(F.count(F.lit(1)).alias("students")))
@@ -547,20 +543,40 @@ WHERE src NOT IN (SELECT node_id FROM doomed) AND dst NOT IN (SELECT node_id FRO
 
 def graph_sample_edges(spark: SparkSession, root: str, left: str = "Programme",
                        right: str = "Faculty", p: float = 0.5, seed: int = 7,
-                       rel: str = "belongs_to", out_dir: str | None = None) -> DataFrame:
+                       rel: str = "belongs_to", graph_dir: str | None = None) -> DataFrame:
     """Link each (left node, right node) pair independently with chance ``p``.
 
-    The kept pairs are appended as edges of type ``rel`` under ``out_dir/edges``; all
-    edges stored there for that type are returned.
+    The kept pairs are added as edges of type ``rel`` to the graph stored in ``graph_dir`` and
+    returned.  Edges that are there stay, and a pair already linked by ``rel`` gets no second
+    edge, so running the job again adds nothing.
     """
-    out = out_dir or new_output_dir(spark, "sampled_edges")
-    work = new_output_dir(spark, "sampling")
     nodes = read_table(spark, root, "graph_nodes")
     left_ids = nodes.where(F.col("label") == left).select("node_id")
     right_ids = nodes.where(F.col("label") == right).select("node_id")
-    kept = G.sample_edges(spark, left_ids, right_ids, p, seed, work)
-    kept.write.mode("append").parquet(f"{out}/edges/rel={rel}")
-    return spark.read.parquet(f"{out}/edges/rel={rel}").select("src", "dst")
+    drawn = new_output_dir(spark, "sampled_edges")
+    G.sample_edges(spark, left_ids, right_ids, p, seed, new_output_dir(spark, "sampling")).write.parquet(drawn)
+    kept = spark.read.parquet(drawn)
+    GraphStore(spark, graph_dir or new_output_dir(spark, "campus_graph")).merge_edges(rel, kept)
+    return kept
+
+
+def graph_match_path(spark: SparkSession, root: str, hops: Sequence[tuple[str, str]] = (
+        ("borrowed", "against"), ("borrowed", "along"), ("recommended_for", "along"))) -> DataFrame:
+    """Which nodes a chain of edge types connects, and by how many paths.
+
+    By default, from a book over its readers' other loans to the subjects these are recommended for.
+    """
+    return G.match_path(read_graph(spark, root), hops).select(
+        F.col("start").alias("start_id"), F.col("end").alias("end_id"), "paths")
+
+
+GRAPH_MATCH_PATH_SQL = VALID_EDGES_SQL + """,
+numbered AS (SELECT *, row_number() OVER () AS edge FROM ve)
+SELECT a.dst AS start_id, c.dst AS end_id, COUNT(*) AS paths
+FROM numbered a JOIN numbered b ON b.src = a.src AND b.rel = 'borrowed' AND b.edge <> a.edge
+JOIN numbered c ON c.src = b.dst AND c.rel = 'recommended_for'
+WHERE a.rel = 'borrowed' GROUP BY 1, 2
+"""
 
 
 # ---------------------------------------------------------------------------

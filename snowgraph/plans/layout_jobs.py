@@ -39,6 +39,20 @@ def write_clustered_copy(spark: SparkSession, root: str,
 WRITE_CLUSTERED_COPY_SQL = "SELECT * FROM order_headers"
 
 
+def write_line_lookup_copy(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One copy of the order lines in which those of a product and those of an order are found fast.
+
+    Look them up with :func:`snowgraph.sources.layout.find_in_cells`.
+    """
+    out = out_dir or new_output_dir(spark, "order_lines_by_product_and_order")
+    lines = read_table(spark, root, "order_products")
+    layout.write_lookup_cells(lines, ["product_id", "order_id"], out)
+    return spark.read.schema(lines.schema).parquet(out).select(lines.columns)
+
+
+WRITE_LINE_LOOKUP_COPY_SQL = "SELECT * FROM order_products"
+
+
 def write_shipped_orders_copy(spark: SparkSession, root: str,
                               out_dir: str | None = None) -> DataFrame:
     """A narrow copy of shipped headers only, sorted by ship date then id."""

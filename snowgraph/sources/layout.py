@@ -95,3 +95,32 @@ def read_date_range(spark: SparkSession, path: str, schema: T.StructType, col: s
             .where(F.col(out_col).between(first, last))
             .where(F.col(col).between(F.lit(lo), F.lit(hi)))
             .drop(out_col))
+
+
+def _cell(column: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+
+
+def write_lookup_cells(df: DataFrame, cols: Sequence[str], path: str, parts: int = 8) -> None:
+    """One copy of ``df`` that finds rows by any of ``cols`` without reading it all.
+
+    Each column is hashed into ``parts`` parts, and the copy has a folder for each combination.
+    A lookup by one column then opens one folder in ``parts``.  Inside, rows are sorted by the
+    first column, and Bloom filters on the others skip row groups.  Raise ``parts`` with the data:
+    the number of files is at least ``parts`` to the power of the number of columns.
+    """
+    cells = {f"{c}_part": _cell(F.col(c), parts) for c in cols}
+    order = [*cells, *cols]
+    writer = df.withColumns(cells).repartitionByRange(*order).sortWithinPartitions(*order).write
+    for column in cols[1:]:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.partitionBy(*cells).parquet(path)
+
+
+def find_in_cells(spark: SparkSession, path: str, schema: T.StructType, col: str, value,
+                  parts: int = 8) -> DataFrame:
+    """The rows whose ``col`` is ``value``, from a copy by :func:`write_lookup_cells`."""
+    typed = F.lit(value).cast(schema[col].dataType)
+    full = T.StructType([*schema.fields, T.StructField(f"{col}_part", T.IntegerType())])
+    return (spark.read.schema(full).parquet(path)
+            .where((F.col(f"{col}_part") == _cell(typed, parts)) & (F.col(col) == typed)).select(schema.names))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,6 +176,53 @@ def test_graph_sample_edges_job(spark, data_dir):
     assert len(set(rows)) == len(rows)
 
 
+def test_sampling_keeps_the_stored_graph(spark, data_dir, tmp_path):
+    root, store = f"{data_dir}/sf0.001", GraphStore(spark, str(tmp_path / "graph"))
+    given = c.read_graph(spark, root)
+    store.add_edges(given.edges("studies").selectExpr("'studies' AS rel", "src", "dst").union(
+        given.edges("belongs_to").selectExpr("'belongs_to' AS rel", "src", "dst")))
+    before = Counter(store.edges().select("rel", "src", "dst").collect())
+    kept = c.graph_sample_edges(spark, root, graph_dir=store.folder).collect()
+    after = Counter(store.edges().select("rel", "src", "dst").collect())
+    new = {("belongs_to", *r) for r in kept} - before.keys()
+    assert new and after == before + Counter(new)
+    c.graph_sample_edges(spark, root, graph_dir=store.folder)
+    assert Counter(store.edges().select("rel", "src", "dst").collect()) == after
+
+
+def plain_paths(edges, hops):
+    """Every path by itself, with the numbers of the edges it has used."""
+    paths = None
+    for rel, way in hops:
+        steps = [(i, *((s, d) if way == "along" else (d, s))) for i, (s, r, d) in enumerate(edges) if r == rel]
+        paths = ([(a, b, {i}) for i, a, b in steps] if paths is None else
+                 [(start, b, used | {i}) for start, end, used in paths for i, a, b in steps
+                  if a == end and i not in used])
+    return Counter((start, end) for start, end, _ in paths)
+
+
+@pytest.mark.parametrize("hops", [
+    [("likes", "along")], [("likes", "against"), ("likes", "along")],
+    [("likes", "along"), ("likes", "against"), ("likes", "along")],
+    [("likes", "along"), ("likes", "along"), ("knows", "against"), ("likes", "against")],
+    [("knows", "along"), ("likes", "along"), ("likes", "against"), ("knows", "against")]], ids=str)
+def test_match_path_counts_every_path_once(spark, hops):
+    rng = random.Random(len(hops))
+    edges = [(rng.randrange(6), rng.choice(["likes", "likes", "knows"]), rng.randrange(6)) for _ in range(40)]
+    graph = G.PropertyGraph(spark.createDataFrame([(i, "Person") for i in range(6)], "node_id long, label string"),
+                            spark.createDataFrame(edges, "src long, rel string, dst long"),
+                            {"likes": ("Person", "Person"), "knows": ("Person", "Person")})
+    count = lambda hops: {(r.start, r.end): r.paths for r in G.match_path(graph, hops).collect()}
+    assert count(hops) == plain_paths(edges, hops)
+    back = [(rel, "against" if way == "along" else "along") for rel, way in reversed(hops)]
+    assert count(back) == {(b, a): n for (a, b), n in count(hops).items()}
+
+
+def test_match_path_job(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert_same_rows(c.graph_match_path(spark, root), c.GRAPH_MATCH_PATH_SQL, root)
+
+
 def test_build_writes_sorted_lookups_by_label(spark, data_dir, tmp_path):
     import glob
 

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 
 from snowgraph.functions.ranges import DEFAULT_BOUNDS
 from snowgraph.plans import layout_jobs as lj
-from snowgraph.sources.layout import assign_range_partition
+from snowgraph.sources.layout import assign_range_partition, find_in_cells
+from snowgraph.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
 
 
@@ -97,3 +98,21 @@ def test_read_date_range_prunes(spark, data_dir, tmp_path):
     plan = buffer.getvalue()
     assert "PartitionFilters: [isnotnull(range_no" in plan
     assert "range_no#" in plan and "<= 6" in plan
+
+
+def files_read(df) -> int:
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    return scan.metrics().get("numFiles").get().value()
+
+
+def test_lines_are_found_by_product_and_by_order(spark, data_dir, tmp_path):
+    root, out = f"{data_dir}/sf0.01", str(tmp_path / "lines")
+    assert_same_rows(lj.write_line_lookup_copy(spark, root, out), lj.WRITE_LINE_LOOKUP_COPY_SQL, root)
+    schema, n_files = SCHEMAS["order_products"], len(glob.glob(f"{out}/*/*/*.parquet"))
+    line = spark.read.parquet(f"{root}/order_products.parquet").first()
+    for column in ("product_id", "order_id"):
+        found = find_in_cells(spark, out, schema, column, line[column])
+        assert_same_rows(found, f"SELECT * FROM order_products WHERE {column} = '{line[column]}'", root)
+        assert files_read(found) <= n_files / 4
+    lj.write_line_lookup_copy(spark, f"{data_dir}/odd").collect()
