@@ -12,7 +12,7 @@ A request is one submitted order with its items nested.  Loading a batch:
 4. record the batch as loaded, last.
 
 Per-request rules are column expressions over the item array (no shuffle); rules that
-need the store are semi- or anti-joins on narrow key columns.  New rows get
+need the store share one join on the keys that requests bring.  New rows get
 repeatable ids (see :mod:`snowgraph.functions.keys`), so a rerun writes the same rows.
 """
 
@@ -97,8 +97,7 @@ def _local_checks(requests: DataFrame) -> DataFrame:
             .withColumn("_missing", missing_fields | missing_item)
             .withColumn("_quantity", _any_item(lambda x: x.quantity < 0))
             .withColumn("_discount", _any_item(lambda x: x.discount > 90))
-            .withColumn("_too_long", too_long)
-            .withColumn("_candidates", _conflict_candidates()))
+            .withColumn("_too_long", too_long))
 
 
 def check_requests(requests: DataFrame, header_ids: DataFrame, customer_ids: DataFrame,
@@ -109,54 +108,49 @@ def check_requests(requests: DataFrame, header_ids: DataFrame, customer_ids: Dat
     before these requests: single-column frames of stored order ids, customer ids and
     product names.
     """
-    local = _local_checks(requests)
-    keys = local.select("seq", "order_id", "customer_id", "_candidates")
-    known = (keys.where(F.col("customer_id").isNotNull())
-             .join(customer_ids.select(F.col(customer_ids.columns[0]).alias("customer_id")),
-                   "customer_id", "left_semi")
-             .select("seq", F.lit("known_customer").alias("flag")))
-    exists = (keys.where(F.col("order_id").isNotNull())
-              .join(header_ids.select(F.col(header_ids.columns[0]).alias("order_id")),
-                    "order_id", "left_semi")
-              .select("seq", F.lit("order_exists").alias("flag")))
-    conflict = (keys.select("seq", F.explode("_candidates").alias("product"))
-                .join(product_names.select(F.col(product_names.columns[0]).alias("product")),
-                      "product", "left_anti")
-                .select("seq", F.lit("product_conflict").alias("flag")))
-    flags = (known.unionByName(exists).unionByName(conflict)
-             .groupBy("seq").agg(F.collect_set("flag").alias("_flags")))
-    checked = local.join(flags, "seq", "left")
-
-    def flag(name: str) -> Column:
-        return F.coalesce(F.array_contains("_flags", name), F.lit(False))
-
-    no_name = F.col("customer_name").isNull() & ~flag("known_customer")
+    stored = [ids.select(F.lit(kind).alias("kind"), F.col(ids.columns[0]).alias("value"), F.lit(True).alias("found"))
+              for kind, ids in (("customer", customer_ids), ("order", header_ids), ("product", product_names))]
+    # Every key that a request brings, in one pass over the feed and one join with the store.
+    keys = requests.select("seq", F.explode(F.concat(
+        F.array(F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("value")),
+                F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("value"))),
+        F.coalesce(F.transform(_conflict_candidates(), lambda name: F.struct(F.lit("product").alias("kind"),
+                                                                             name.alias("value"))),
+                   F.array()))).alias("key")).select("seq", "key.*").where("value IS NOT NULL")
+    found = F.coalesce("found", F.lit(False))
+    flags = (keys.join(stored[0].union(stored[1]).union(stored[2]), ["kind", "value"], "left")
+             .where((F.col("kind") == "product") != found)
+             .groupBy("seq").agg(F.collect_set("kind").alias("_flags")))
+    checked = _local_checks(requests).join(flags, "seq", "left")
+
+    def flag(kind: str) -> Column:
+        """A stored customer or order, or a conflicting product that is not stored."""
+        return F.coalesce(F.array_contains("_flags", kind), F.lit(False))
+
+    no_name = F.col("customer_name").isNull() & ~flag("customer")
     reasons = F.array_compact(F.array(
         F.when(F.col("_discount"), F.lit("discount")),
         F.when(F.col("_missing") | no_name, F.lit("missing")),
         F.when(F.col("_no_items"), F.lit("no_items")),
-        F.when(flag("order_exists"), F.lit("order_exists")),
-        F.when(flag("product_conflict"), F.lit("product_conflict")),
+        F.when(flag("order"), F.lit("order_exists")),
+        F.when(flag("product"), F.lit("product_conflict")),
         F.when(F.col("_quantity"), F.lit("quantity")),
         F.when(F.col("_too_long"), F.lit("too_long"))))
     checked = (checked.withColumn("_base", reasons)
-               .withColumn("_known_customer", flag("known_customer")))
+               .withColumn("_known_customer", flag("customer")))
     # duplicate_order: a later request reusing the id of a lower seq that breaks no
-    # other rule.  Only requests with an id take part, so the many requests without
-    # one never meet in a single window partition.
-    by_id = Window.partitionBy("order_id")
-    first_clean = F.min(F.when(F.size("_base") == 0, F.col("seq"))).over(by_id)
-    with_id = (checked.where(F.col("order_id").isNotNull())
-               .withColumn("_dup", F.coalesce(F.col("seq") > first_clean, F.lit(False))))
-    without_id = checked.where(F.col("order_id").isNull()).withColumn("_dup", F.lit(False))
-    out = with_id.unionByName(without_id)
+    # other rule.  Requests without an id are each a window partition of their own.
+    same_id = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("seq")))
+    first_clean = F.min(F.when(F.size("_base") == 0, F.col("seq"))).over(same_id)
+    out = checked.withColumn("_dup", F.coalesce(F.col("order_id").isNotNull() & (F.col("seq") > first_clean),
+                                                F.lit(False)))
     final = F.array_sort(F.concat(
         "_base", F.when(F.col("_dup"), F.array(F.lit("duplicate_order")))
                   .otherwise(F.array().cast("array<string>"))))
     return (out.withColumn("reasons", final)
                .withColumn("accepted", F.size("reasons") == 0)
                .drop("_no_items", "_missing", "_quantity", "_discount", "_too_long",
-                     "_candidates", "_flags", "_base", "_dup"))
+                     "_flags", "_base", "_dup"))
 
 
 # Columns of a validation result kept per batch by streaming loads.
@@ -282,20 +276,27 @@ def new_lookup_rows(accepted: DataFrame, dims: DataFrame) -> DataFrame:
     id.  Names compare exactly and are matched on their own kind only; the parent and
     postal code come from the first use (lowest seq, then position).
     """
-    firsts = (lookup_usage(accepted)
-              .withColumn("_ckey", F.coalesce("category", F.lit("")))
-              .groupBy("kind", "name", "_ckey")
-              .agg(F.min_by(F.struct("category", "parent_kind", "parent_name", "postal_code"),
-                            F.struct("seq", "position")).alias("f"),
-                   F.min("seq").alias("first_seq")))
+    keys = ["kind", "name", "_ckey"]
+    usage = lookup_usage(accepted).withColumn("_ckey", F.coalesce("category", F.lit("")))
     stored = (stored_lookup_keys(dims)
               .select("kind", "name", F.coalesce("category", F.lit("")).alias("_ckey")))
-    return (firsts.join(stored, ["kind", "name", "_ckey"], "left_anti")
-            .select("kind", "name", "f.category", "f.parent_kind", "f.parent_name",
-                    "f.postal_code", "first_seq")
+    return (_first_uses(usage, keys, stored, ["category", "parent_kind", "parent_name", "postal_code"])
+            .select("kind", "name", "category", "parent_kind", "parent_name", "postal_code", "first_seq")
             .withColumn("id", _lookup_id(F.col("kind"), F.col("name"), F.col("category"))))
 
 
+def _first_uses(usage: DataFrame, keys: list[str], stored: DataFrame, attributes: list[str]) -> DataFrame:
+    """``keys`` not in ``stored``, with the attributes and ``first_seq`` of their first use.
+
+    All uses are reduced to their smallest seq first; attributes are looked up only for what
+    is new, which is little.
+    """
+    new = usage.groupBy(*keys).agg(F.min("seq").alias("seq")).join(stored, keys, "left_anti")
+    return (usage.join(new, [*keys, "seq"]).groupBy(*keys, F.col("seq").alias("first_seq"))
+            .agg(F.min_by(F.struct(*attributes), "position").alias("_first"))
+            .select(*keys, "first_seq", *(f"_first.{a}" for a in attributes)))
+
+
 def lookup_ids(dims: DataFrame, new_rows: DataFrame) -> DataFrame:
     """(kind, name, id): stored names (smallest id) plus new ones, for every kind but
     sub-category (whose names are not unique on their own)."""
@@ -368,13 +369,9 @@ def new_products(items: DataFrame, products: DataFrame) -> DataFrame:
     A product known by name is reused whatever its sub-category; a new one takes the
     sub-category and category of its first item (lowest seq, then position).
     """
-    return (items.where(F.col("product").isNotNull())
-            .groupBy(F.col("product").alias("name"))
-            .agg(F.min_by(F.struct("sub_category", "category"),
-                          F.struct("seq", "position")).alias("f"),
-                 F.min("seq").alias("first_seq"))
-            .join(products.select("name"), "name", "left_anti")
-            .select("name", "f.sub_category", "f.category", "first_seq"))
+    usage = items.where(F.col("product").isNotNull()).withColumnRenamed("product", "name")
+    return (_first_uses(usage, ["name"], products.select("name"), ["sub_category", "category"])
+            .select("name", "sub_category", "category", "first_seq"))
 
 
 def new_product_hierarchy(items: DataFrame, dims: DataFrame, products: DataFrame,

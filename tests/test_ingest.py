@@ -179,8 +179,7 @@ def test_conflict_candidates_on_odd_item_lists(spark):
     ]
     rows = [_request(i + 1, items) for i, items in enumerate(lists)]
     df = spark.createDataFrame(rows, SCHEMAS["order_requests"])
-    got = {r.seq: sorted(r.c) for r in I._local_checks(df).select(
-        "seq", F.col("_candidates").alias("c")).collect()}
+    got = {r.seq: sorted(r.c or []) for r in df.select("seq", I._conflict_candidates().alias("c")).collect()}
     assert got == {1: ["P"], 2: [], 3: [], 4: [], 5: [], 6: ["R"]}
 
 

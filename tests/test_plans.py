@@ -86,3 +86,8 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_validation_reads_the_requests_twice_at_most(spark, data_dir):
+    plan = _plan(ingest.checked_requests(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("order_requests.parquet") <= 2
