@@ -28,6 +28,8 @@ SLICE = 4 << 20
 # Counters that a summary starts with.  It grows where these could lose a frequent phrase.
 CAPACITY = 1 << 20
 FILTER_BITS = 27
+# Counted phrases that a task holds before it adds up equal ones.
+HELD = 1 << 20
 
 SPACES = [0x20, 0x09]
 BREAKS = [*b".,;:!?", *range(0x0A, 0x0E)]
@@ -161,12 +163,16 @@ def _candidates(phrases: Phrases, lengths: Sequence[int],
         yield n, at, hashes
 
 
+def _hash_ranges(parts: int) -> np.ndarray:
+    """Where the equal ranges of hashes begin that the partitions own."""
+    return np.array([-(-(i << 64) // parts) for i in range(parts)], np.uint64)
+
+
 def _survivors(docs: DataFrame, lengths: Sequence[int], known: Broadcast | None,
                threshold: int, capacity: int) -> DataFrame:
     """(hash): every phrase of these lengths found ``threshold`` times, and perhaps some more."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Each partition owns an equal range of hashes.
-    bounds = np.array([-(-(i << 64) // parts) for i in range(parts)], np.uint64)
+    bounds = _hash_ranges(parts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in text_bytes.slices(batches, 1, SLICE):
@@ -198,6 +204,21 @@ def _filter_of(hashes: DataFrame, bits: int) -> PhraseFilter:
     return PhraseFilter(table, bits)
 
 
+def _added_up(counted: list[pa.Table]) -> pa.Table:
+    """The tables of (part, lang, phrase, count) as one, sorted by part."""
+    keys = ["part", "lang", "phrase"]
+    sums = pa.concat_tables(counted).group_by(keys).aggregate([("count", "sum")])
+    return sums.select([*keys, "count_sum"]).rename_columns([*keys, "count"]).sort_by("part")
+
+
+def _packed(counted: pa.Table) -> pa.RecordBatch:
+    """One row per part with lists of its phrases, so that few rows are shuffled."""
+    parts, starts = np.unique(counted["part"].to_numpy(), return_index=True)
+    offsets = pa.array([*starts, len(counted)], pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.concat_arrays(counted[c].chunks)) for c in ("lang", "phrase", "count")]
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *lists], ["part", "lang", "phrase", "count"])
+
+
 def phrase_counts(docs: DataFrame, longest: int = 5, threshold: int = 100, text: str = "text",
                   language: str = "lang", capacity: int = CAPACITY, filter_bits: int = FILTER_BITS) -> DataFrame:
     """(lang, phrase, count) of all phrases of up to ``longest`` words found ``threshold`` times.
@@ -215,26 +236,51 @@ def phrase_counts(docs: DataFrame, longest: int = 5, threshold: int = 100, text:
         shared = share(_filter_of(found.union(longer), filter_bits))
     lengths = range(1, longest + 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _hash_ranges(parts)
+
+    def count(some: pa.RecordBatch, known: PhraseFilter) -> pa.Table:
+        phrases = Phrases(some.column(1), some.column(0))
+        totals = np.bincount(phrases.language, minlength=len(phrases.languages))
+        owners, langs, texts, counts = [0 * totals], [np.arange(len(totals))], [None] * len(totals), [totals]
+        for n, at, hashes in _candidates(phrases, lengths, known):
+            left = known.holds(hashes)
+            found, first, times = np.unique(hashes[left], return_index=True, return_counts=True)
+            first = at[left][first]
+            owners.append(np.searchsorted(bounds, found, "right") - 1)
+            langs.append(phrases.language[first])
+            texts += [phrases.text(i, n) for i in first.tolist()]
+            counts.append(times)
+        names = pa.array(phrases.languages, pa.string()).take(pa.array(np.concatenate(langs)))
+        return pa.table({"part": pa.array(np.concatenate(owners), pa.int32()), "lang": names,
+                         "phrase": pa.array(texts, pa.string()), "count": pa.array(np.concatenate(counts), pa.int64())})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for some in text_bytes.slices(batches, 1, SLICE):
-            phrases = Phrases(some.column(1), some.column(0))
-            totals = np.bincount(phrases.language, minlength=len(phrases.languages))
-            langs, texts, counts = [np.arange(len(totals))], [None] * len(totals), [totals]
-            for n, at, hashes in _candidates(phrases, lengths, known):
-                left = known.holds(hashes)
-                _, first, times = np.unique(hashes[left], return_index=True, return_counts=True)
-                first = at[left][first]
-                langs.append(phrases.language[first])
-                texts += [phrases.text(i, n) for i in first.tolist()]
-                counts.append(times)
-            names = pa.array(phrases.languages, pa.string()).take(pa.array(np.concatenate(langs)))
-            yield pa.RecordBatch.from_arrays([names, pa.array(texts, pa.string()), pa.array(
-                np.concatenate(counts), pa.int64())], ["lang", "phrase", "count"])
-
-    return (docs.mapInArrow(count, "lang string, phrase string, count long")
-            .groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-            .where(F.col("phrase").isNull() | (F.col("count") >= threshold)))
+            held.append(count(some, shared.value))
+            if sum(map(len, held)) > HELD:
+                yield _packed(_added_up(held))
+                held = []
+        if held:
+            yield _packed(_added_up(held))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column(3)).to_numpy()
+            held.append(pa.table([pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
+                                  *(batch.column(i).flatten() for i in (1, 2, 3))],
+                                 ["part", "lang", "phrase", "count"]))
+            if sum(map(len, held)) > HELD + 2 * len(held[0]):
+                held = [_added_up(held)]
+        if held:
+            sums = _added_up(held)
+            wanted = pc.or_(pc.is_null(sums["phrase"]), pc.greater_equal(sums["count"], threshold))
+            yield from sums.filter(wanted).select(["lang", "phrase", "count"]).to_batches()
+
+    return (docs.mapInArrow(deal, "part int, lang array<string>, phrase array<string>, count array<long>")
+            .repartitionById(parts, F.col("part")).mapInArrow(add_up, "lang string, phrase string, count long"))
 
 
 def collocations(docs: DataFrame, longest: int = 5, threshold: int = 100, top: int = 2000,
