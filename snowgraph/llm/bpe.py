@@ -26,13 +26,18 @@ from snowgraph.llm.common import read_table
 VOCABULARY = "word_bpe_49k.json"
 # Stands for the end of a word inside tokens; private use, so no byte character equals it.
 END = "\ue000"
-# Words whose encodings a worker remembers; it forgets them all when there are more.
-REMEMBERED = 400_000
+# About how many bytes of encoded pieces a worker remembers; it forgets them all beyond that.
+REMEMBERED = 80_000_000
+ENTRY = 200
 # Texts whose new words are checked together.
 TEXTS = 256
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # str.split() also parts words at these, which are not white space in Unicode.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
+# Capitals of Unicode 16, which older tables of letters do not lower-case, and their small letters.
+NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+                **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}}
+NEW_CAPITAL = regex.compile("[" + "".join(map(chr, NEW_CAPITALS)) + "]")
 
 
 def byte_characters() -> list[str]:
@@ -52,12 +57,16 @@ class WordBpe:
         vocab = spec["model"]["vocab"]
         self.ids = {inner(token): i for token, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special_ids = {name: i.to_bytes(4, "little") for name, i in self.special.items()}
+        # A text without this has no special token.
+        self.special_start = os.path.commonprefix(list(self.special))
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.longest = max(map(len, self.ids))
         names = {i: token for token, i in (vocab | self.special).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.to_characters = dict(enumerate(byte_characters()))
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
         # For each token: the rank of the merge that makes it (-1: none) and its two parts.
         self.made, self.left, self.right = (np.full(len(self.names), -1) for _ in range(3))
@@ -149,13 +158,16 @@ class WordBpe:
         words = list({w for part in parts for w in part})
         codes = {w: np.array(ids, "<u4").tobytes()
                  for w, ids in zip(words, self.encode_words(words))} if words else {}
-        self.known.update((c, b"".join(map(codes.__getitem__, part)))
-                          for c, part in zip(chunks, parts))
+        for c, part in zip(chunks, parts):
+            self.known[c] = ids = b"".join(map(codes.__getitem__, part))
+            self.size += ENTRY + len(c) + len(ids)
 
     def chunks(self, text: str) -> list[str]:
         if not text.isascii():
             # Without a capital sigma, lower() maps every letter by itself.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            if NEW_CAPITAL.search(text):
+                text = text.translate(NEW_CAPITALS)
         text = text.lower()
         if SEPARATORS.search(text):
             return regex.split(r"\p{White_Space}+", text)
@@ -164,15 +176,17 @@ class WordBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         # Special tokens are cut out first; the text between them is encoded as usual.
-        parts = [self.at_special.split(t) if "<|" in t else [t] for t in texts]
-        cut = [[[p] if p in self.special else self.chunks(p) for p in part] for part in parts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.known.update((name, i.to_bytes(4, "little")) for name, i in self.special.items())
-        new = {c for part in cut for chunks in part for c in chunks if c not in self.known}
+        parts = [self.at_special.split(t) if self.special and self.special_start in t else [t] for t in texts]
+        cut = [[self.special_ids.get(p) or self.chunks(p) for p in part] for part in parts]
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        pieces = {c for part in cut for chunks in part if isinstance(chunks, list) for c in chunks}
+        new = [c for c in pieces if c not in self.known]
         if new:
-            self.learn(list(new))
-        return [b"".join(self.known[c] for chunks in part for c in chunks) for part in cut]
+            self.learn(new)
+        known = self.known.__getitem__
+        return [b"".join(chunks if isinstance(chunks, bytes) else b"".join(map(known, chunks)) for chunks in part)
+                for part in cut]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' texts joined by blanks, as this vocabulary defines no decoder."""
@@ -189,45 +203,53 @@ def _definition(vocabulary: str | None) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, text: str = "text", vocabulary: str | None = None,
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with the column ``ids`` (binary, four little-endian bytes a token) in place
-    of ``text``.
+    of ``text``; ``decoded`` may name one more column, for the text decoded from them.
 
     ``vocabulary`` is the path of a tokenizer definition, by default that in the folder
     TOKENIZER_DIR.  A null or empty text has no tokens.  Rows are encoded one by one, so
-    repeated rows and an empty table need no rule; an older column ``ids`` is replaced.
+    repeated rows and an empty table need no rule; older columns of the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_definition(vocabulary))
-    kept = [c for c in docs.columns if c not in (text, "ids")]
+    added = ["ids", decoded] if decoded else ["ids"]
+    kept = [c for c in docs.columns if c not in (text, *added)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(shared.value)
         for batch in batches:
-            ids = []
             for at in range(0, len(batch), TEXTS):
-                ids += bpe.encode([t or "" for t in batch.column(0)[at:at + TEXTS].to_pylist()])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), *batch.columns[1:]],
-                                             ["ids", *kept])
-
-    schema = docs.select(F.lit(b"").alias("ids"), *(F.col(f"`{c}`") for c in kept)).schema
+                some = batch.slice(at, TEXTS)
+                ids = bpe.encode([t or "" for t in some.column(0).to_pylist()])
+                new = [pa.array(ids, pa.binary())]
+                if decoded:
+                    new.append(pa.array(map(bpe.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays([*new, *some.columns[1:]], [*added, *kept])
+
+    values = [F.lit(b"").alias("ids"), F.lit("").alias(decoded or "_")][:len(added)]
+    schema = docs.select(*values, *(F.col(f"`{c}`") for c in kept)).schema
     return docs.select(text, *(f"`{c}`" for c in kept)).mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, ids: str = "ids", vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with the column ``decoded``, the text of the tokens in ``ids``."""
+    """``docs`` with the column ``decoded``, the text of the tokens in ``ids``; null for null.
+
+    Rows are decoded one by one; an older column ``decoded`` is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(_definition(vocabulary))
 
     @F.pandas_udf("string")
     def text_of(ids: pd.Series) -> pd.Series:
         bpe = _loaded(shared.value)
-        return ids.map(bpe.decode)
+        return ids.map(lambda i: None if i is None else bpe.decode(i))
 
     return docs.withColumn("decoded", text_of(ids))
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Token counts and digests of the ids and the decoded text, per document."""
-    done = decode(encode(docs.select("doc_id", "text")))
+    done = encode(docs.select("doc_id", "text"), decoded="decoded")
     return done.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

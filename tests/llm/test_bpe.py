@@ -23,7 +23,7 @@ def library() -> Tokenizer:
 def texts() -> list[str]:
     rng = random.Random(11)
     letters = ["a", "e", "th", "in", "tion", "ing", "S", "É", "é", "ß", "Σ", "İ", "ж", "中", "1",
-               "23", "'s", "'LL", "!", "!!", ".", "</w>", "<|endoftext|>", "\U0001f600", "\x1c", "\x85",
+               "23", "'s", "'LL", "!", "!!", ".", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "\ua7dc", "\u1c89", "\U00010d50", "\U0001f600", "\x1c", "\x85",
                " ", "　", " ", " ", "\n", "x", "o", "l", "ab", "-", "_", "½"]
     made = ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(3000)]
     words = ["".join(rng.choice("abcdeinorst") for _ in range(rng.randrange(1, 14)))
@@ -57,3 +57,10 @@ def test_documents(spark, tmp_path, library):
         expected.add((doc_id, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
                       hashlib.sha256(decoded.encode()).hexdigest()))
     assert got == expected
+
+
+def test_decodes_in_spark(spark):
+    docs = spark.createDataFrame([(1, "Two words"), (2, None)], "decoded int, text string")
+    ids = bpe.encode(docs)
+    assert [r.decoded for r in bpe.decode(ids.union(ids.selectExpr("NULL", "decoded").limit(1))).collect()] == [
+        "two</w> words</w>", "", None]
