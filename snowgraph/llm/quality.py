@@ -150,9 +150,9 @@ def score(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id",
     Votes are counted over all documents.  The scorer is fitted on a random sample of about
     ``training_rows`` documents: of those that ``labels`` (key, junk, abuse; 1 for a fault,
     0 for none, null if unknown) names, or of all where it names none.  Labels that repeat a
-    key are averaged.
+    key are averaged.  Keys decide what is sampled, so partitions do not matter.
 
-    Null and empty texts count as texts without words.  Repeated rows count as often as
+    A text without words, null and empty ones included, has no fault: both are 0.  Repeated rows count as often as
     they occur; an empty table stays empty.  Older columns named like the new ones are
     replaced.
     """
@@ -166,8 +166,13 @@ def score(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id",
     def buckets(texts: pd.Series, votes: pd.Series) -> pd.Series:
         return pd.Series([features(t or "", v) for t, v in zip(texts, votes)])
 
+    def sampled(rows: DataFrame, of: int) -> DataFrame:
+        share = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 32)) / float(1 << 32)
+        return rows.where(share < training_rows / max(1, of))
+
     def collect(rows: DataFrame) -> pd.DataFrame:
-        return rows.withColumn("votes", vote("text")).select(
+        # Repeated rows are sampled together, and one of them is enough.
+        return rows.dropDuplicates(["key", "text"]).withColumn("votes", vote("text")).select(
             "votes", buckets("text", "votes").alias("b"), *FAULTS).toPandas()
 
     patterns = docs.select(vote(text).alias("votes")).groupBy("votes").count().collect()
@@ -177,14 +182,13 @@ def score(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id",
     sample = pd.DataFrame()
     if labels is not None:
         # The sampled labels are few whatever the size of the corpus, so they are broadcast.
-        some = (labels.sample(min(1.0, training_rows / max(1, labels.count())), seed=1)
-                .groupBy(F.col(key).alias("key")).agg(*(F.avg(k).alias(k) for k in FAULTS)))
+        some = (sampled(labels.withColumnRenamed(key, "key"), labels.count())
+                .groupBy("key").agg(*(F.avg(k).alias(k) for k in FAULTS)))
         sample = collect(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
                          .join(F.broadcast(some), "key"))
     if not len(sample):
-        sample = collect(docs.select(F.col(text).alias("text"), *(
-            F.lit(None).cast("double").alias(k) for k in FAULTS))
-            .sample(min(1.0, training_rows / total), seed=1))
+        sample = collect(sampled(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), *(
+            F.lit(None).cast("double").alias(k) for k in FAULTS)), total))
 
     weights = []
     for i, fault in enumerate(FAULTS):
@@ -203,7 +207,9 @@ def score(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id",
     @F.pandas_udf("array<double>")
     def judge(texts: pd.Series) -> pd.Series:
         def one(t: str | None) -> np.ndarray:
-            found = features(t or "", [votes(t or "") for votes in FAULTS.values()])
+            if not t or t.isspace():
+                return np.zeros(len(FAULTS))
+            found = features(t, [votes(t) for votes in FAULTS.values()])
             sums = table.take(found, axis=0).sum(axis=0)
             return 1 / (1 + np.exp(-sums[::2] / np.sqrt(sums[1::2] + 1e-9) - table[-1, ::2]))
         table = shared.value

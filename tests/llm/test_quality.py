@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from snowgraph.llm import quality
 
@@ -25,12 +26,13 @@ def made(rng: random.Random) -> tuple[str, str]:
     return kind, " ".join(words)
 
 
-def test_held_out_accuracy(spark):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_held_out_accuracy(spark, partitions):
     rng = random.Random(5)
     truth, texts = zip(*(made(rng) for _ in range(900)))
     rows = [(i, t, "x", None) for i, t in enumerate(texts)] + [
         (None, None, None, None), (901, "", "x", "y"), (902, "word " * 50_000, "x", "y"), (0, texts[0], "x", None)]
-    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
     # A third of the rows trains the scorer; all of them are judged.
     scored = quality.score(docs, training_rows=300).collect()
     assert len(scored) == len(rows) and scored[0].asDict().keys() == {"doc_id", "text", "doc", "junk", "abuse"}
