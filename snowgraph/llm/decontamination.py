@@ -87,6 +87,19 @@ def readings(text: str) -> Iterator[tuple[list[str], list[str]]]:
         yield words, values
 
 
+class _WordHashes(dict):
+    """Hashes of words, remembered until there are many."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        self[word] = found = xxh64_intdigest(word)
+        return found
+
+
+HASH_OF = _WordHashes().__getitem__
+
+
 def _rolled(each: np.ndarray, size: int) -> np.ndarray:
     n = len(each) - size + 1
     total = np.zeros(n, "<u8")
@@ -104,7 +117,7 @@ def window_hashes(words: list[str], values: list[str], size: int) -> np.ndarray:
     """
     if len(words) < size:
         return np.zeros(0, "<u8")
-    each = np.fromiter((xxh64_intdigest(w) for w in words), "<u8", len(words))
+    each = np.fromiter(map(HASH_OF, words), "<u8", len(words))
     held = [i for i, w in enumerate(words) if w[0] == "\0"]
     total = _rolled(each, size)
     if held:
@@ -114,7 +127,7 @@ def window_hashes(words: list[str], values: list[str], size: int) -> np.ndarray:
         plain = np.cumsum(plain)
         few = plain[size:] - plain[:-size] < LITERAL * size
         if few.any():
-            each[held] = [xxh64_intdigest(values[i]) for i in held]
+            each[held] = [HASH_OF(values[i]) for i in held]
             total = np.where(few, _rolled(each, size) if size > 1 else np.uint64(0), total)
     return total
 
