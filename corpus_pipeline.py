@@ -11,7 +11,11 @@ from snowgraph.llm.common import read_table, save
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop junk and abusive documents, as learnt also from the labels under ``root``."""
-    return quality.keep_good(docs, quality.read_labels(spark, root)).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # Other columns travel as one, so that none can clash with the classifier's.
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    kept = quality.keep_good(rows, quality.read_labels(spark, root))
+    return kept.select(*(F.col("others")[c].alias(c) if c in others else c for c in docs.columns))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,7 +36,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace each text by its token ids and their number."""
-    return bpe.encode(docs).selectExpr("*", "length(ids) div 4 as n_tokens")
+    return bpe.encode(docs).withColumn("n_tokens", F.expr("length(ids) div 4"))
 
 
 STAGES = [
