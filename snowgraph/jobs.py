@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from snowgraph.plans import campus, ingest, layout_jobs, load_report, quality_jobs, reports
+from snowgraph.plans import (book_suggestions, campus, demand_forecast, ingest, layout_jobs, load_report,
+                             lookup_merge, order_archiving, quality_jobs, reports, sales_analysis, valid_export)
 
 # Batch jobs taking (spark, root, **params).  Streaming jobs take a source folder as
 # well and are run from snowgraph.streaming.orders.
@@ -41,6 +42,10 @@ JOBS: dict[str, Callable] = {
         campus.borrowing_vs_authorship, campus.graph_detach_delete,
         campus.graph_sample_edges, campus.lecturer_workload, campus.book_demand_vs_copies,
         campus.exam_pass_rates, campus.library_loans_by_programme, campus.exam_clashes,
-        campus.enrich_campus_graph,
+        campus.enrich_campus_graph, campus.graph_match_path, book_suggestions.recommend_books,
+        valid_export.export_valid_warehouse, lookup_merge.merge_lookup_spellings,
+        order_archiving.archive_old_orders, layout_jobs.write_line_lookup_copy,
+        sales_analysis.products_bought_together, sales_analysis.customer_value_scores,
+        demand_forecast.forecast_sub_category_demand,
     ]
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snowgraph.operators.relational import distinct_lines, place_chain, product_chain
 from snowgraph.plans.ingest import load_batch
-from snowgraph.plans.reports import exact_sum, refresh_customer_counts
+from snowgraph.plans.reports import exact_sum
 from snowgraph.session import new_output_dir
 from snowgraph.sources.store import OrderStore
 from snowgraph.sources.tables import read_table
@@ -35,6 +35,26 @@ def sales_by_place_and_product(store: OrderStore, batch: int) -> DataFrame:
                  exact_sum("sales").alias("sales"), exact_sum("profit").alias("profit")))
 
 
+def fold_loads(store: OrderStore, path: str) -> DataFrame:
+    """(customer_id, order_count) over all orders of ``store``, kept at ``path``.
+
+    What is kept is the number of orders that each load brought each customer, so a refresh reads
+    only loads that are not there yet.  Load 0 stands for the tables before any load.  All new
+    loads are added by one job, so a refresh that fails can run again.
+    """
+    spark, schema = store.spark, "customer_id string, order_count long, load int"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    known = {r.load for r in spark.read.schema(schema).parquet(path).select("load").distinct().collect()}
+    new = [batch for batch in store.recorded() if batch not in known]
+    orders = store.added("order_headers").where(F.col("batch").isin(new)).select("customer_id", "batch")
+    if 0 not in known:
+        orders = orders.union(read_table(spark, store.base_root, "order_headers").select("customer_id", F.lit(0)))
+    if new or 0 not in known:
+        (orders.groupBy("customer_id", F.col("batch").alias("load")).agg(F.count(F.lit(1)).alias("order_count"))
+         .select("customer_id", "order_count", "load").write.mode("append").parquet(path))
+    return spark.read.schema(schema).parquet(path).groupBy("customer_id").agg(F.sum("order_count").alias("order_count"))
+
+
 def report_after_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load the order requests of ``root`` and report sales over old and new orders.
 
@@ -43,5 +63,5 @@ def report_after_load(spark: SparkSession, root: str, out_dir: str | None = None
     """
     out = out_dir or new_output_dir(spark, "order_store")
     load = load_batch(spark, root, out, read_table(spark, root, "order_requests"))
-    refresh_customer_counts(spark, load.store.tables(), out_dir=f"{out}/customer_counts")
+    fold_loads(load.store, f"{out}/customer_counts")
     return sales_by_place_and_product(load.store, load.batch)

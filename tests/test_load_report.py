@@ -27,6 +27,10 @@ def test_reports_see_loaded_orders(spark, data_dir, tmp_path):
             for r in got} == {k: (a, b, round(c, 3)) for k, (a, b, c) in want.items()}
 
     assert new_orders & {r.order_id for r in reports.order_summary(spark, store.tables()).collect()}
-    counts = reports.customers_with_orders(spark, store.tables()).collect()
-    kept = reports.refresh_customer_counts(spark, store.tables(), out_dir=f"{folder}/customer_counts")
-    assert sorted(map(str, kept.collect())) == sorted(map(str, counts))
+    counts = {r.customer_id: r.order_count for r in reports.customers_with_orders(spark, store.tables()).collect()}
+    files = lambda: set((tmp_path / "store" / "customer_counts").glob("*.parquet"))
+    before = files()
+    kept = {r.customer_id: r.order_count for r in load_report.fold_loads(store, f"{folder}/customer_counts").collect()}
+    # Orders of customers without a stored row are counted, but not listed in the report.
+    assert counts.items() <= kept.items() and sum(kept.values()) == store.tables().order_headers.count()
+    assert files() == before
