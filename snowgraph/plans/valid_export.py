@@ -46,8 +46,11 @@ def _judge(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> Dat
               .withColumn("lost", F.lit(False)))
     for column, known in parents.items():
         named = rows.select(F.col(column).alias("ref")).where("ref IS NOT NULL").distinct()
-        changed = (named.join(known.select(F.col("id").alias("ref"), "stands", F.lit(True).alias("stored")),
-                              "ref", "left").where("stands IS NULL OR stands <> ref"))
+        path = new_output_dir(rows.sparkSession, "changed_references")
+        (named.join(known.select(F.col("id").alias("ref"), "stands", F.lit(True).alias("stored")), "ref", "left")
+         .where("stands IS NULL OR stands <> ref").write.parquet(path))
+        # Written first, so that the planner knows how few these are before it deals out the rows.
+        changed = rows.sparkSession.read.schema("ref string, stands string, stored boolean").parquet(path)
         judged = (judged.join(changed, F.col("row")[column] == F.col("ref"), "left")
                   .select("id", F.col("row").withField(column, F.coalesce("stands", F.col("row")[column])).alias("row"),
                           (F.col("direct") | (F.col("ref").isNotNull() & F.col("stored").isNull())).alias("direct"),
