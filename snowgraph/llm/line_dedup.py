@@ -48,8 +48,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
              .select("id_", "text_", "line", "a", "b",
                      (F.col("id_").cast("decimal(19,0)") * F.lit(2**31).cast("decimal(11,0)")
                       + F.col("line")).alias("at")))
-    repeated = (found.groupBy("a", "b").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
+    # Written first, so that the join below can split a window that most documents hold.
+    repeated = save(found.groupBy("a", "b").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").drop("n"), "repeated_windows")
     later = save(found.join(repeated, ["a", "b"]).where("at > first")
                  .groupBy("id_", "text_").agg(F.sort_array(F.collect_set("line")).alias("at_")),
                  "repeated_lines")

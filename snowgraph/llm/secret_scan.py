@@ -75,10 +75,11 @@ def scan_secrets(docs: DataFrame, text: str = "text", owner: str = "owner",
                          F.sha2(F.col("value").cast("binary"), 256).alias("value_hash")),
                  "secret_spans")
 
-    spread = spans.groupBy("value_hash").agg(
+    # Written first, so that the join below can split a value that most documents hold.
+    spread = save(spans.groupBy("value_hash").agg(
         F.count_distinct("owner").alias("owners"),
         F.count_distinct("repository").alias("repositories"),
-        F.max(F.col("kind") == "assign").alias("assigned"))
+        F.max(F.col("kind") == "assign").alias("assigned")), "secret_spread")
     verdict = F.when(F.col("owners") >= example_owners, "example").otherwise("live")
     judged = spans.join(spread, "value_hash").withColumn("verdict", verdict)
 

@@ -55,6 +55,36 @@ def test_one_changed_value_hides_no_copy(spark):
     assert found(spark, [(1, text, "x", None)])[1, 1] >= 0.5
 
 
+def test_german_nouns_are_no_names(spark):
+    items = [(1, "Der Bauer verkauft 12 kg Mehl an die Mühle und behält 7 kg Zucker für den Winter im Keller."),
+             (2, "Anna kauft 5 Äpfel auf dem Markt und gibt Ben 2 davon. Wie viele Äpfel hat Anna jetzt noch?")]
+    docs = ["Der Lehrer zeigt 30 kg Sand an die Klasse und behält 9 kg Kies für den Garten im Hof.",
+            "Clara kauft 9 Äpfel auf dem Markt und gibt Emil 4 davon. Wie viele Äpfel hat Clara jetzt noch?"]
+    assert found(spark, [(i, t, "x", None) for i, t in enumerate(docs)], items) == {(1, 2): 1}
+
+
+def test_number_words_are_numbers(spark):
+    story = "A baker has {x} trays of rolls and sells {y} of them. Then she bakes {x} more trays. How many are left?"
+    docs = [(1, story.format(x="eleven", y="seven"), "x", None), (2, story.format(x=9, y="5"), "x", None)]
+    assert found(spark, docs, [(1, story.format(x="nine", y="five"))]) == {(1, 1): 1, (2, 1): 1}
+
+
+def test_values_correspond_across_added_words(spark):
+    first = "Every morning before the school opens its doors {a} carries two boxes up the stairs. "
+    second = "Later that day when it rains {b} takes one box down again with {b} and a friend"
+    item = [(1, first.format(a="Tom") + second.format(b="Tom"))]
+    share = lambda text: found(spark, [(1, text, "x", None)], item).get((1, 1), 0)
+    same = share(first.format(a="Carla") + "Much " + second.format(b="Carla"))
+    other = share(first.format(a="Carla") + "Much " + second.format(b="Dan"))
+    # The longer second part makes Tom Dan, which leaves the eight words before Carla of the first.
+    assert same == 1 and other == (17 + 8) / 32
+
+
+def test_two_changed_copies_in_one_document(spark):
+    text = " ".join(QUESTION.format(a=a, b=b, x=x, y=3) for a, b, x in (("Carla", "Dan", 90), ("Eve", "Carla", 8)))
+    assert found(spark, [(1, text, "x", None)]) == {(1, 1): 1}
+
+
 def test_blocks_change_nothing(spark, monkeypatch):
     rows = [(1, ITEMS[0][1], "x", "y"), (2, ITEMS[1][1], "x", "y")]
     whole = found(spark, rows)
