@@ -17,8 +17,11 @@ def pair_counts(members: DataFrame, group: str, item: str) -> DataFrame:
     adaptive execution can split a group that is very large.
     """
     path = new_output_dir(members.sparkSession, "pair_members")
-    (members.select(F.col(group).alias("group"), F.col(item).alias("item")).distinct()
-     .write.parquet(path))
-    stored = members.sparkSession.read.parquet(path)
-    a, b = (stored.select("group", F.col("item").alias(name)) for name in ("a", "b"))
+    members.select(group, item).distinct().write.parquet(path)
+    return stored_pair_counts(members.sparkSession.read.parquet(path), group, item)
+
+
+def stored_pair_counts(members: DataFrame, group: str, item: str) -> DataFrame:
+    """:func:`pair_counts` of members that are distinct and read from a file."""
+    a, b = (members.select(F.col(group).alias("group"), F.col(item).alias(name)) for name in ("a", "b"))
     return a.join(b, "group").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))

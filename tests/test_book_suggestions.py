@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from snowgraph.plans.book_suggestions import RECOMMEND_BOOKS_SQL, recommend_books
+from snowgraph.plans.book_suggestions import RECOMMEND_BOOKS_SQL, _near_the_top, _shared_readers, recommend_books
 from snowgraph.sources.tables import SCHEMAS
 from tests.compare import TABLES, assert_same_rows
 
@@ -31,3 +31,21 @@ def test_book_that_everybody_borrowed(spark, tmp_path):
     got = recommend_books(spark, str(tmp_path))
     assert_same_rows(got, RECOMMEND_BOOKS_SQL, str(tmp_path))
     assert got.count() == 200
+
+
+def test_only_strong_pairs_of_a_popular_book_are_walked_over(spark, tmp_path):
+    students, books = 2000, 1000
+    own = {i: {0, 1 + i**6 * books // students**6} for i in range(students)}
+    spark.createDataFrame([(i, b) for i, some in own.items() for b in some], "student int, book int").write.parquet(
+        f"{tmp_path}/loans")
+    loans = spark.read.parquet(f"{tmp_path}/loans")
+    _shared_readers(loans).write.parquet(f"{tmp_path}/shared")
+    found: dict[int, set] = {}
+    for r in _near_the_top(loans, spark.read.parquet(f"{tmp_path}/shared"), 5).collect():
+        found.setdefault(r.student, set()).add(r.other)
+    readers = [sum(b in some for some in own.values()) for b in range(books + 1)]
+    best = sorted(range(1, books + 1), key=lambda b: (-readers[b], b))
+    for i, some in own.items():
+        # Any other book shares readers with book 0 only.
+        assert set([b for b in best if b not in some][:5]) <= found[i]
+    assert sum(map(len, found.values())) < students * sum(n > 0 for n in readers) / 4

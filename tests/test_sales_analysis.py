@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from snowgraph.operators.cooccurrence import pair_counts
 from snowgraph.plans import sales_analysis as s
+from snowgraph.sources.tables import OrderTables
 from tests.compare import assert_same_rows
 from tests.test_plans import _plan
 
@@ -37,3 +40,17 @@ def test_scores_rank_without_one_task_for_all(spark, data_dir):
     assert "Window" not in plan and "SinglePartition" not in plan
     everyone = spark.range(10).select(F.lit(3).alias("v"))
     assert {r[0] for r in everyone.select(s._fifth(everyone, "v", 10)).collect()} == {1}
+
+
+def test_pairs_are_ordered_by_text_whatever_the_ids(spark, data_dir):
+    ids = ["0a1b2c3d-0000-ffff-8888-0123456789ab", "00", "f", "ffffffff-0000-ffff-8888-0123456789ab"]
+    stored = OrderTables.read(spark, f"{data_dir}/sf0.001")
+    tables = replace(stored, shop_products=spark.createDataFrame([(i, f"n{i}") for i in ids], "id string, name string"),
+                     order_headers=spark.createDataFrame([("o1",)], "id string"),
+                     order_products=spark.createDataFrame([("o1", i) for i in ids], "order_id string, product_id string"))
+    job = s.products_bought_together(spark, tables)
+    got = job.collect()
+    assert {(r.product_a, r.product_b) for r in got} == {(a, b) for a in ids for b in ids if a < b}
+    assert all((r.name_a, r.name_b, r.orders, r.lift) == (f"n{r.product_a}", f"n{r.product_b}", 1, 1.0) for r in got)
+    # Pairs are counted by packed ids.
+    assert "binary" in str(spark.read.parquet(*job.inputFiles()[:1]).schema).lower()
