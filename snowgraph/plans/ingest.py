@@ -405,21 +405,30 @@ def order_lines(accepted: DataFrame) -> DataFrame:
 
 
 def order_summaries(accepted: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per accepted request: the loaded order's totals, computed on its item array."""
+    """Per accepted request: the loaded order's totals, computed on its item array.
+
+    Items are summed up before the join with the stored customers, and requests without a
+    customer id, which are many, skip it: a join would send them all to one task.
+    """
     def total(field: str) -> Column:
         present = F.filter("items", lambda x: x[field].isNotNull())
         summed = F.aggregate(present, F.lit(0).cast(MONEY),
                              lambda acc, x: (acc + x[field].cast(MONEY)).cast(MONEY))
         return F.when(F.size(present) > 0, summed.cast("double"))
 
+    def summary(requests: DataFrame, *more: str) -> DataFrame:
+        return requests.select("seq", "order_id", "order_date", "customer_name", "city",
+                               F.size("items").cast("int").alias("lines"),
+                               total("sales").alias("total_sales"),
+                               total("profit").alias("total_profit"), *more)
+
     names = customers.select(F.col("id").alias("customer_id"),
                              F.col("name").alias("_stored_name"))
-    return (accepted.join(names, "customer_id", "left")
-            .select("seq", "order_id", "order_date",
-                    F.coalesce("_stored_name", "customer_name").alias("customer_name"),
-                    "city", F.size("items").cast("int").alias("lines"),
-                    total("sales").alias("total_sales"),
-                    total("profit").alias("total_profit")))
+    named = (summary(accepted.where(F.col("customer_id").isNotNull()), "customer_id")
+             .join(names, "customer_id", "left")
+             .withColumn("customer_name", F.coalesce("_stored_name", "customer_name"))
+             .drop("customer_id", "_stored_name"))
+    return named.unionByName(summary(accepted.where(F.col("customer_id").isNull())))
 
 
 # ---------------------------------------------------------------------------

@@ -213,3 +213,25 @@ def test_loaded_lookup_ids_equal_surrogate_keys(spark, data_dir, tmp_path):
     for r in rows:
         name = f"{r.name}|{r.category}" if r.kind == "sub_category" else r.name
         assert keys[(r.kind, name)] == r.id
+
+
+def test_orders_without_a_customer_id_stay_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    requests = spark.range(400, numPartitions=4).select(
+        F.col("id").alias("seq"), F.lit(None).cast("string").alias("order_id"),
+        F.lit(dt.date(2026, 1, 1)).alias("order_date"), F.expr("IF(id % 4 = 0, 'c' || id % 8, NULL)").alias("customer_id"),
+        F.lit("Given").alias("customer_name"), F.lit("Here").alias("city"),
+        F.expr("array(named_struct('sales', 1.5D, 'profit', CAST(NULL AS DOUBLE)))").alias("items"))
+    customers = spark.createDataFrame([("c0", "Stored")], "id string, name string")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = I.order_summaries(requests, customers).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 400
+    assert all((r.lines, r.total_sales, r.total_profit) == (1, 1.5, None) for r in rows)
+    assert {r.seq for r in rows if r.customer_name == "Stored"} == set(range(0, 400, 8))
+    assert len({r.task for r in rows if r.seq % 4}) == 4
