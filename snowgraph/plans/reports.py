@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snowgraph.functions.keys import packed_id, unpacked_id
 from snowgraph.operators.relational import (distinct_lines, place_chain, product_chain,
                                             top_n_per_group)
 from snowgraph.session import new_output_dir
@@ -381,24 +382,33 @@ def refresh_customer_counts(spark: SparkSession, root: str,
 # ---------------------------------------------------------------------------
 
 def order_line_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored line with its order, customer, geography and product names."""
+    """Every stored line with its order, customer, geography and product names.
+
+    Ids are packed while lines move to their products and orders.  Products come first,
+    so that the many names of an order are not moved again with each of its lines.
+    """
     t = OrderTables.read(spark, root)
     dims = t.dim_names
+    pack = lambda df, *ids: df.withColumns({c: packed_id(F.col(c)) for c in ids})
     ship_modes = dims.select(F.col("id").alias("ship_mode_id"), F.col("name").alias("ship_mode"))
     segments = dims.select(F.col("id").alias("segment_id"), F.col("name").alias("segment"))
     customers = (t.shop_customers.select(F.col("id").alias("customer_id"),
                                          F.col("name").alias("customer_name"), "segment_id")
                  .join(segments, "segment_id", "left"))
-    headers = (t.order_headers.select(F.col("id").alias("order_id"), "order_date", "ship_date",
-                                      "ship_mode_id", "customer_id", "city_id")
-               .join(ship_modes, "ship_mode_id", "left")
-               .join(customers, "customer_id", "left")
-               .join(place_chain(dims), "city_id", "left"))
-    lines = distinct_lines(t.order_products).withColumnRenamed("id", "line_id")
-    return (lines.join(headers, "order_id")
-                 .join(product_chain(t.shop_products, dims), "product_id")
-                 .select("line_id", "order_id", "order_date", "ship_date", "ship_mode",
-                         "customer_id", "customer_name", "segment", "market", "country",
+    headers = (pack(t.order_headers.select(F.col("id").alias("order_id"), "order_date", "ship_date",
+                                           "ship_mode_id", "customer_id", "city_id"),
+                    "order_id", "customer_id", "city_id")
+               .join(ship_modes, "ship_mode_id", "left").drop("ship_mode_id")
+               .join(pack(customers, "customer_id"), "customer_id", "left")
+               .join(pack(place_chain(dims), "city_id"), "city_id", "left"))
+    lines = pack(t.order_products.withColumnRenamed("id", "line_id"),
+                 "line_id", "order_id", "product_id").distinct()
+    return (lines.join(pack(product_chain(t.shop_products, dims), "product_id"), "product_id")
+                 .join(headers, "order_id")
+                 .select(unpacked_id(F.col("line_id")).alias("line_id"),
+                         unpacked_id(F.col("order_id")).alias("order_id"), "order_date", "ship_date",
+                         "ship_mode", unpacked_id(F.col("customer_id")).alias("customer_id"),
+                         "customer_name", "segment", "market", "country",
                          "state", "city", "postal_code", "category", "sub_category",
                          "product", "quantity", "sales", "discount", "profit",
                          "shipping_cost"))

@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from snowgraph.functions import (day_add, list_pick, round_half_up_ratio, seeded_uniform,
-                                 surrogate_key, to_integer)
+from snowgraph.functions import (day_add, list_pick, packed_id, round_half_up_ratio, seeded_uniform,
+                                 surrogate_key, to_integer, unpacked_id)
 from snowgraph.operators.relational import lookup_scalar
 
 
@@ -27,6 +27,15 @@ def test_surrogate_key_is_repeatable_and_null_safe(spark):
     assert len(keys[0]) == 36 and keys[0].count("-") == 4
 
 
+def test_packed_ids_keep_every_text(spark):
+    uuid = "0a1b2c3d-0000-ffff-8888-0123456789ab"
+    texts = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "", "c1", "sixteen letters!", "żółć", None]
+    packed = packed_id(F.col("id"))
+    rows = spark.createDataFrame([(t,) for t in texts], "id string").select(packed.alias("p"), unpacked_id(packed).alias("id")).collect()
+    assert [r.id for r in rows] == texts
+    assert len({r.p and bytes(r.p) for r in rows}) == len(texts) and len(rows[0].p) == 16
+
+
 def test_day_add_and_to_integer(spark):
     df = spark.createDataFrame([("2025-06-01", 2.9), ("2025-12-31", -2.9), ("junk", None)],
                                "d string, x double")

@@ -60,6 +60,13 @@ def test_flagship_pushes_filters_into_scans(spark, data_dir):
            "sales:double,profit:double>" in plan
 
 
+def test_line_facts_move_packed_ids_and_meet_orders_last(spark, data_dir):
+    plan = _plan(reports.order_line_facts(spark, f"{data_dir}/sf0.01"))
+    assert "unhex" in plan
+    lines, headers, products = (plan.index(f"{t}.parquet") for t in ("order_products", "order_headers", "shop_products"))
+    assert lines < products < headers
+
+
 def test_current_month_date_filter_reaches_scan(spark, data_dir):
     plan = _plan(reports.current_month_orders(spark, f"{data_dir}/sf0.01", as_of="2026-03-15"))
     assert "GreaterThanOrEqual(order_date,2026-03-01)" in plan
