@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snowgraph.operators.cooccurrence import pair_counts
+from snowgraph.functions.keys import packed_id
+from snowgraph.operators.cooccurrence import stored_pair_counts
 from snowgraph.operators.relational import distinct_lines
 from snowgraph.operators.running import running_totals
 from snowgraph.plans.reports import MONEY
@@ -24,25 +25,28 @@ def products_bought_together(spark: SparkSession, root: str | OrderTables) -> Da
 
     ``orders`` counts the distinct orders that hold both.  ``lift`` divides it by what
     independent products would reach; above 1 means more often than by chance.  Lines of
-    unknown products or orders are left out.
+    unknown products or orders are left out.  Ids are packed while pairs are counted.
     """
     t = OrderTables.read(spark, root)
-    products = t.shop_products.select(F.col("id").alias("product_id"), "name")
-    baskets = (t.order_products.select("order_id", "product_id").distinct()
-               .join(products, "product_id", "left_semi")
-               .join(t.order_headers.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
+    products = t.shop_products.select(packed_id(F.col("id")).alias("product"), "id", "name")
+    baskets = (t.order_products.select(packed_id(F.col("order_id")).alias("order"),
+                                       packed_id(F.col("product_id")).alias("product"))
+               .join(products, "product", "left_semi")
+               .join(t.order_headers.select(packed_id(F.col("id")).alias("order")), "order", "left_semi").distinct())
     path = new_output_dir(spark, "baskets")
     baskets.write.parquet(path)
     baskets = spark.read.parquet(path)
 
-    n = baskets.select("order_id").distinct().count()
-    known = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).join(products, "product_id")
-    named = lambda side: known.select(F.col("product_id").alias(f"product_{side}"), F.col("name").alias(f"name_{side}"),
-                                      F.col("orders").alias(f"orders_{side}"))
-    pairs = pair_counts(baskets, "order_id", "product_id").toDF("product_a", "product_b", "orders")
-    lift = F.col("orders").cast("double") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return (pairs.join(named("a"), "product_a").join(named("b"), "product_b")
-            .select("product_a", "product_b", "name_a", "name_b", "orders", lift.alias("lift")))
+    n = baskets.select("order").distinct().count()
+    known = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders")).join(products, "product")
+    named = lambda side: known.select(F.col("product").alias(side), F.struct("id", "name", "orders").alias(f"of_{side}"))
+    pairs = stored_pair_counts(baskets, "order", "product").join(named("a"), "a").join(named("b"), "b")
+    # Packed ids may be in another order than their texts.
+    pairs = pairs.select("together", F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"))
+    lift = F.col("together").cast("double") * n / (F.col("a.orders").cast("double") * F.col("b.orders"))
+    return pairs.select(F.col("a.id").alias("product_a"), F.col("b.id").alias("product_b"),
+                        F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"),
+                        F.col("together").alias("orders"), lift.alias("lift"))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
