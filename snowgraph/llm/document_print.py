@@ -7,6 +7,7 @@ the k-mer's own bytes decide this, so an edit elsewhere never moves an anchor.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ INNER = 8
 BINS = 64
 # Bytes of a text that are hashed together.
 BLOCK = 1 << 20
+# Short texts are hashed together until they hold this many bytes.
+JOINED = 1 << 14
 DIGITS = 6  # of one anchor in a fingerprint
 
 
@@ -65,6 +68,53 @@ def fingerprint(text: str | None) -> str:
     return "".join(f"{anchor:06x}" for _, anchor in ordered)
 
 
+def _joined_fingerprints(texts: list[bytes]) -> list[str]:
+    """The fingerprints of texts of at least ``KMER`` bytes, found in one pass over all of them."""
+    ends = np.cumsum([len(t) for t in texts])
+    at, hashes = anchors(b"".join(texts))
+    owner = np.searchsorted(ends, at, "right")
+    inside = at + KMER <= ends[owner]
+    at, hashes, owner = at[inside], hashes[inside], owner[inside]
+    order = np.lexsort((hashes, owner))  # equal hashes stay in the order of their positions
+    at, hashes, owner = at[order], hashes[order], owner[order]
+    bins = hashes >> np.uint64(58)
+    least = np.ones(len(at), bool)
+    least[1:] = (owner[1:] != owner[:-1]) | (bins[1:] != bins[:-1])
+    values = (bins << np.uint64(18) | hashes & np.uint64(0x3FFFF))[least][np.argsort(at[least])]
+    digits = values.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes().hex()
+    stops = DIGITS * np.cumsum(np.bincount(owner[least], minlength=len(texts)))
+    return [digits[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
+
+
+def fingerprints(texts: Iterable[str | None]) -> list[str]:
+    """:func:`fingerprint` of each text; short texts share their passes over the bytes."""
+    out: list[str] = []
+    waiting: list[tuple[int, bytes]] = []
+    size = 0
+
+    def finish() -> None:
+        for (no, _), found in zip(waiting, _joined_fingerprints([data for _, data in waiting])):
+            out[no] = found
+        waiting.clear()
+
+    for no, text in enumerate(texts):
+        out.append("")
+        if not text:
+            continue
+        data = text.encode()
+        if len(data) > JOINED:
+            out[no] = fingerprint(text)
+            continue
+        waiting.append((no, data.ljust(KMER, b"\0")))
+        size += len(data)
+        if size > JOINED:
+            finish()
+            size = 0
+    if waiting:
+        finish()
+    return out
+
+
 def likeness(a: str, b: str) -> float:
     """Share of the bins of either fingerprint whose anchors agree and come in one order."""
     if a == b:
@@ -75,15 +125,15 @@ def likeness(a: str, b: str) -> float:
     for place in (places[anchor] for anchor in x if anchor in places):
         at = bisect_left(chain, place)
         chain[at:at + 1] = [place]
-    used = {int(anchor, 16) >> 18 for anchor in x + y}
-    return len(chain) / len(used)
+    used = BINS if BINS in (len(x), len(y)) else len({int(anchor, 16) >> 18 for anchor in x + y})
+    return len(chain) / used
 
 
 def fingerprint_of(text: str | Column) -> Column:
     """The fingerprint of a text column."""
     @F.pandas_udf("string")
     def prints(texts: pd.Series) -> pd.Series:
-        return texts.map(fingerprint)
+        return pd.Series(fingerprints(texts), dtype=object)
 
     return prints(text)
 

@@ -31,6 +31,13 @@ def test_blocks_change_nothing(monkeypatch):
     assert dp.fingerprint(text) == whole
 
 
+def test_texts_hashed_together_keep_their_fingerprints():
+    rng = random.Random(4)
+    texts = [prose(rng, rng.choice((0, 1, 2, 5, 40, 400, 4000))) for _ in range(200)]
+    texts += ["", None, "a", "same " * 30, "same " * 30, "é" * 10, "x" * dp.KMER]
+    assert dp.fingerprints(texts) == [dp.fingerprint(t) for t in texts]
+
+
 def test_likeness():
     rng = random.Random(3)
     near, far = [], []
