@@ -13,6 +13,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,11 @@ END = "\ue000"
 # About how many bytes of encoded pieces a worker remembers; it forgets them all beyond that.
 REMEMBERED = 80_000_000
 ENTRY = 200
+# Characters by which the tokens to try at a place are looked up.
+START = 4
+# Longer words are merged one by one.
+SHORT = 64
+NO_MERGE = 2**31 - 1
 # Texts whose new words are checked together.
 TEXTS = 256
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -47,6 +53,12 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+def _parts(ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Runs of ``ids`` of the given sizes, as little-endian unsigned 32-bit integers."""
+    data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class WordBpe:
     """A lower-casing byte-pair vocabulary with word ends."""
 
@@ -61,7 +73,10 @@ class WordBpe:
         # A text without this has no special token.
         self.special_start = os.path.commonprefix(list(self.special))
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.longest = max(map(len, self.ids))
+        # The length of the longest token that begins with each four characters.
+        self.reach: dict[str, int] = {}
+        for token in self.ids:
+            self.reach[token[:START]] = max(len(token), self.reach.get(token[:START], 0))
         names = {i: token for token, i in (vocab | self.special).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.to_characters = dict(enumerate(byte_characters()))
@@ -77,16 +92,24 @@ class WordBpe:
             self.ranks[a, b] = rank, whole
             self.made[whole], self.left[whole], self.right[whole] = rank, a, b
         pairs = np.array([(a << 32 | b, rank) for (a, b), (rank, _) in self.ranks.items()])
-        self.pair_keys, self.pair_ranks = pairs[np.argsort(pairs[:, 0])].T
+        self.pair_keys, self.pair_ranks = np.ascontiguousarray(pairs[np.argsort(pairs[:, 0])].T)
+        self.whole = np.array([whole for _, whole in self.ranks.values()])
+        # Tokens of single characters, inside words and at their ends.
+        self.inner, self.last = (np.array([self.ids.get(chr(c) + end, -1) for c in range(512)]) for end in ("", END))
 
     def propose(self, word: str) -> list[int]:
         """Longest tokens from left to right; the end mark stays with its letter."""
-        found, at = [], 0
-        while at < len(word):
-            for end in range(min(len(word), at + self.longest), at, -1):
-                token = self.ids.get(word[at:end])
-                if token is not None and end != len(word) - 1:
-                    break
+        found, at, size = [], 0, len(word)
+        token_of, reach_of = self.ids.get, self.reach.get
+        while at < size:
+            # Tokens shorter than START are looked up even where no longer one begins alike.
+            end = at + reach_of(word[at:at + START], START - 1)
+            if end < at + START:
+                end = at + START - 1
+            if end > size:
+                end = size
+            while (token := token_of(word[at:end])) is None or end == size - 1:
+                end -= 1
             found.append(token)
             at = end
         return found
@@ -139,25 +162,75 @@ class WordBpe:
                         heapq.heappush(queue, (self.ranks[pair][0], k, *pair))
         return [t for t in tokens if t >= 0]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each a[i] with b[i], or ``NO_MERGE``."""
+        keys = a << 32 | b
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_MERGE)
+
+    def merge_together(self, words: list[str]) -> list[bytes]:
+        """What :meth:`merge` gives for each of many short words, as 32-bit integers.
+
+        In every step each word has its earliest merge applied, leftmost first.
+        """
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        ends = np.flatnonzero(characters == ord(END))
+        closing = np.zeros(len(characters), bool)
+        closing[ends - 1] = True
+        inside = characters != ord(END)
+        letters, closing = characters[inside], closing[inside]
+        tokens = np.where(closing, self.last[letters], self.inner[letters])
+        word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=-1) - 1)
+        rank = np.full(len(tokens), NO_MERGE)
+        pairs = np.flatnonzero(~closing)
+        rank[pairs] = self._rank(tokens[pairs], tokens[pairs + 1])
+        done = []
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.minimum.reduceat(rank << 32 | np.arange(len(tokens)), starts)
+            going = least >> 32 < NO_MERGE
+            at = least[going] & 0xFFFFFFFF
+            tokens[at] = self.whole[rank[at]]
+            keep = np.repeat(going, np.diff(starts, append=len(tokens)))
+            done.append((word[~keep], tokens[~keep]))
+            # A merged pair's right half goes; only the pairs around the new token change.
+            keep[at + 1] = False
+            fresh = np.zeros(len(tokens), bool)
+            fresh[at] = True
+            tokens, word, rank, fresh = tokens[keep], word[keep], rank[keep], fresh[keep]
+            fresh[:-1] |= fresh[1:]
+            at = np.flatnonzero(fresh)
+            rank[at] = NO_MERGE
+            at = at[at + 1 < len(word)]
+            at = at[word[at] == word[at + 1]]
+            rank[at] = self._rank(tokens[at], tokens[at + 1])
+        word, tokens = map(np.concatenate, zip(*done))
+        return _parts(tokens[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words)))
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Token ids of words given in byte characters and closed by ``END``."""
         cuts = [self.propose(w) for w in words]
         sizes = np.fromiter(map(len, cuts), int, len(cuts))
-        ids = np.fromiter((t for cut in cuts for t in cut), int, sizes.sum())
+        ids = np.fromiter(chain.from_iterable(cuts), int, sizes.sum())
         word = np.repeat(np.arange(len(cuts)), sizes)
         inside = np.flatnonzero(word[1:] == word[:-1])
-        bad = inside[~self.compatible(ids[inside], ids[inside + 1])]
-        for i in np.unique(word[bad]):
-            cuts[i] = self.merge(words[i])
-        return cuts
+        bad = np.unique(word[inside[~self.compatible(ids[inside], ids[inside + 1])]]).tolist()
+        found = _parts(ids, sizes)
+        short = [i for i in bad if len(words[i]) <= SHORT]
+        if short:
+            for i, merged in zip(short, self.merge_together([words[i] for i in short])):
+                found[i] = merged
+        for i in bad:
+            if len(words[i]) > SHORT:
+                found[i] = np.array(self.merge(words[i]), "<u4").tobytes()
+        return found
 
     def learn(self, chunks: list[str]) -> None:
         """Remember the encodings of text pieces that hold no white space."""
         parts = [[w.encode().decode("latin-1").translate(self.to_characters) + END
                   for w in WORD.findall(c)] for c in chunks]
         words = list({w for part in parts for w in part})
-        codes = {w: np.array(ids, "<u4").tobytes()
-                 for w, ids in zip(words, self.encode_words(words))} if words else {}
+        codes = dict(zip(words, self.encode_words(words))) if words else {}
         for c, part in zip(chunks, parts):
             self.known[c] = ids = b"".join(map(codes.__getitem__, part))
             self.size += ENTRY + len(c) + len(ids)

@@ -64,3 +64,12 @@ def test_decodes_in_spark(spark):
     ids = bpe.encode(docs)
     assert [r.decoded for r in bpe.decode(ids.union(ids.selectExpr("NULL", "decoded").limit(1))).collect()] == [
         "two</w> words</w>", "", None]
+
+
+def test_words_merged_together_are_as_merged_alone():
+    model, rng = bpe.WordBpe(bpe._definition(None)), random.Random(4)
+    words = ["".join(rng.choices("aeinrst1é", k=rng.randrange(1, 40))) for _ in range(500)] + ["a", "aaaaaaa"]
+    words = [w.encode().decode("latin-1").translate(model.to_characters) + bpe.END for w in words]
+    alone = [np.array(model.merge(w), "<u4").tobytes() for w in words]
+    assert model.merge_together(words) == alone
+    assert model.encode_words(words) == alone
