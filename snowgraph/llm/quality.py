@@ -118,6 +118,19 @@ def features(text: str, votes: list[str]) -> list[int]:
     return list({zlib.crc32(w.encode()) % FEATURES for w in (*marks, *words)})
 
 
+def with_features(rows: DataFrame) -> DataFrame:
+    """(votes, b, junk, abuse): the votes and buckets of each text, found together.
+
+    Two functions in a row would keep two Python workers per task, each with its own memory.
+    """
+    @F.pandas_udf("struct<votes:array<string>,b:array<int>>")
+    def read(texts: pd.Series) -> pd.DataFrame:
+        votes = [[votes(t or "") for votes in FAULTS.values()] for t in texts]
+        return pd.DataFrame({"votes": votes, "b": [features(t or "", v) for t, v in zip(texts, votes)]})
+
+    return rows.select(read("text").alias("read"), *FAULTS).select("read.*", *FAULTS)
+
+
 def fit(rows: list[np.ndarray], chance: np.ndarray, rounds: int = 250) -> np.ndarray:
     """Weights of a logistic scorer, by accelerated gradient steps over all ``rows``.
 
@@ -162,18 +175,13 @@ def score(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id",
     def vote(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [votes(t or "") for votes in FAULTS.values()])
 
-    @F.pandas_udf("array<int>")
-    def buckets(texts: pd.Series, votes: pd.Series) -> pd.Series:
-        return pd.Series([features(t or "", v) for t, v in zip(texts, votes)])
-
     def sampled(rows: DataFrame, of: int) -> DataFrame:
         share = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 32)) / float(1 << 32)
         return rows.where(share < training_rows / max(1, of))
 
     def collect(rows: DataFrame) -> pd.DataFrame:
         # Repeated rows are sampled together, and one of them is enough.
-        return rows.dropDuplicates(["key", "text"]).withColumn("votes", vote("text")).select(
-            "votes", buckets("text", "votes").alias("b"), *FAULTS).toPandas()
+        return with_features(rows.dropDuplicates(["key", "text"])).toPandas()
 
     patterns = docs.select(vote(text).alias("votes")).groupBy("votes").count().collect()
     total = sum(r["count"] for r in patterns)

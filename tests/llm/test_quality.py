@@ -73,3 +73,15 @@ def test_estimates_accuracies():
 
 def test_empty_table(spark):
     assert quality.keep_good(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_python_worker_per_task_reads_the_sample(spark):
+    """Votes and features of a text come from the same Python function."""
+    rows = spark.createDataFrame([("the old mill by the river", None, 1.0), ("idiot " * 5, 0.0, None), (None, None, None)],
+                                 "text string, junk double, abuse double")
+    found = quality.with_features(rows)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    for row, read in zip(rows.collect(), found.collect()):
+        votes = [vote(row.text or "") for vote in quality.FAULTS.values()]
+        assert (read.votes, set(read.b), read.junk, read.abuse) == (
+            votes, set(quality.features(row.text or "", votes)), row.junk, row.abuse)
