@@ -60,20 +60,19 @@ def _any_item(pred) -> Column:
 def _conflict_candidates() -> Column:
     """Product names that appear with two different (category, sub_category) pairs.
 
-    The distinct (product, category, sub_category) triples are sorted, so two
-    neighbours with one product name reveal a conflict: O(k log k) per request.
+    The (product, category, sub_category) triples are sorted, so two neighbours with one
+    product name reveal a conflict: O(k log k) per request.  They are passed on as the
+    argument of a function, as Spark would sort them anew for every item otherwise.
     """
-    triples = F.array_sort(F.array_distinct(F.transform(
+    triples = F.sort_array(F.transform(
         F.filter("items", lambda x: x.product.isNotNull()),
         lambda x: F.struct(x.product.alias("p"), x.category.alias("c"),
-                           x.sub_category.alias("s")))))
-    n = F.size(triples)
-    same_as_previous = F.transform(
-        F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
-        lambda i: F.when(F.try_element_at(triples, i).p
-                         == F.try_element_at(triples, i - 1).p,
-                         F.try_element_at(triples, i).p))
-    return F.array_distinct(F.filter(same_as_previous, lambda p: p.isNotNull()))
+                           x.sub_category.alias("s"))))
+
+    def conflicts(t: Column) -> Column:
+        return F.filter(t, lambda x, i: (x.p == F.get(t, i - 1).p) & ~x.eqNullSafe(F.get(t, i - 1)))
+
+    return F.array_distinct(F.transform(F.transform(F.array(triples), conflicts)[0], lambda x: x.p))
 
 
 def _local_checks(requests: DataFrame) -> DataFrame:

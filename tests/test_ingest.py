@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,6 +184,15 @@ def test_conflict_candidates_on_odd_item_lists(spark):
     assert got == {1: ["P"], 2: [], 3: [], 4: [], 5: [], 6: ["R"]}
 
 
+def test_long_item_lists_are_sorted_once(spark):
+    # Made-up list for the test; sorting it for each of its items would take minutes.
+    items = [_item("A", "x", f"P{i}") for i in range(6000)] + [_item("B", "x", "P7")]
+    df = spark.createDataFrame([_request(1, items)], SCHEMAS["order_requests"])
+    started = time.monotonic()
+    assert df.select(I._conflict_candidates().alias("c")).first().c == ["P7"]
+    assert time.monotonic() - started < 20
+
+
 def test_failed_attempt_stays_invisible_and_rerun_loads_once(spark, empty_root, tmp_path):
     store_dir = str(tmp_path / "store")
     store = OrderStore(spark, empty_root, store_dir)
